@@ -1,0 +1,50 @@
+"""Bounded-memory frequency summaries (Misra-Gries), mergeable across tasks and batches.
+
+A summary of ``k`` counters undercounts every item by at most ``N / (k + 1)`` where
+``N`` is the number of items summarised, and summaries merge without losing that bound
+(Agarwal et al., "Mergeable Summaries", 2012).
+"""
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarise_partition(item: str, k: int):
+    def run(batches):
+        summary = pd.Series(dtype="int64")
+        seen = 0
+        for pdf in batches:
+            counts = pdf[item].value_counts(dropna=True)
+            seen += int(len(pdf))
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > k:
+                cut = summary.nlargest(k + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        yield pd.DataFrame({item: summary.index.astype(object), "count": summary.values.astype("int64")})
+    return run
+
+
+def prune(counts: DataFrame, item: str, k: int) -> DataFrame:
+    """Reduce a (item, count) table to at most ``k`` counters: subtract the (k+1)-th
+    largest count and keep what stays positive. Only the top ``k + 1`` rows of each task
+    travel to the final step, and only two numbers reach the driver."""
+    top = counts.orderBy(F.col("count").desc(), F.col(item)).limit(k + 1).cache()
+    stats = top.agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("cut")).first()
+    if stats["n"] <= k:
+        return top
+    return top.filter(F.col("count") > stats["cut"]).withColumn("count", F.col("count") - F.lit(stats["cut"]))
+
+
+def merge(summaries: DataFrame, item: str, k: int) -> DataFrame:
+    """Merge several (item, count) summaries into one of at most ``k`` counters."""
+    added = summaries.groupBy(item).agg(F.sum("count").cast("long").alias("count"))
+    return prune(added, item, k)
+
+
+def misra_gries_top(items: DataFrame, item: str, k: int) -> DataFrame:
+    """Summarise a column of items: each task keeps at most ``k`` counters while it reads
+    its rows in Arrow batches, and the per-task summaries are merged."""
+    schema = f"`{item}` {items.schema[item].dataType.simpleString()}, count long"
+    partial = items.select(item).mapInPandas(_summarise_partition(item, k), schema)
+    return merge(partial, item, k)
