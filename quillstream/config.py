@@ -1,7 +1,9 @@
 """Where jobs keep checkpoints and written tables.
 
 Everything a job writes goes under the shared folder the cluster names in
-``spark.checkpoint.dir``; nothing is written to a machine-local temporary folder.
+``spark.checkpoint.dir``. When that is unset, jobs fall back to a folder inside the
+session's table warehouse (``spark.sql.warehouse.dir``), which is shared storage too;
+nothing is written to a machine-local temporary folder.
 """
 
 import os
@@ -11,10 +13,20 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session. Raises when none is configured."""
+    """The shared checkpoint folder of the session."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+    if root:
+        return root
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_quillstream_checkpoints")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` usable: set the context's folder only when unset."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark)
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 

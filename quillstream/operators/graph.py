@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillstream.config import ensure_checkpoint_dir
+
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
              check_every: int = 5) -> DataFrame:
@@ -15,6 +17,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     change is measured every ``check_every`` rounds; every round ends in a ``checkpoint()``
     so the lineage stays one round long.
     """
+    ensure_checkpoint_dir(nodes.sparkSession)
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w"))
     out_w = directed.groupBy("src").agg(F.sum("w").alias("w_out"))

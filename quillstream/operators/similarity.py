@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillstream.config import ensure_checkpoint_dir
 from quillstream.functions.text import WHITESPACE_CLASS
 
 
@@ -57,6 +58,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v
     until no label changes; lineage is cut with ``checkpoint()`` each round. Vertices
     without edges label themselves.
     """
+    ensure_checkpoint_dir(vertices.sparkSession)
     und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct().cache()
     labels = und.select(F.col("src").alias("v")).distinct().withColumn("c", F.col("v")).checkpoint()

@@ -5,10 +5,17 @@ A summary of ``k`` counters undercounts every item by at most ``N / (k + 1)`` wh
 (Agarwal et al., "Mergeable Summaries", 2012).
 """
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ship this module's functions to Python workers by value, so executors run them
+# without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _summarise_partition(item: str, k: int):
     def run(batches):

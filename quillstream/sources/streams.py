@@ -15,7 +15,7 @@ def line_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(RAW_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(as_stream_path(path))
 
 
 def line_text_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -38,13 +38,21 @@ def line_socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     )
 
 
+def as_stream_path(path: str) -> str:
+    """A file source watches a folder or glob; a single ``.parquet`` file is turned into a
+    glob that matches just that file."""
+    if path.endswith(".parquet"):
+        return path[:-1] + "[t]"
+    return path
+
+
 def topic_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic landed as Parquet files with the consumer's columns (``partition, offset,
     timestamp, topic, key, value``)."""
     reader = spark.readStream.schema(TOPIC_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(as_stream_path(path))
 
 
 def topic_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
