@@ -36,21 +36,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The regex steps run only on lines holding their trigger text; a byte search is far
+# cheaper than a regex scan, and most lines have no retweet mark or link.
+
+
 def strip_retweet(c) -> Column:
-    return F.regexp_replace(_col(c), RETWEET_PATTERN, "")
+    c = _col(c)
+    return F.when(c.contains("RT:"), F.regexp_replace(c, RETWEET_PATTERN, "")).otherwise(c)
 
 
 def strip_hash_sign(c) -> Column:
-    return F.translate(_col(c), "#", "")
+    return F.replace(_col(c), F.lit("#"), F.lit(""))
 
 
 def strip_urls(c) -> Column:
-    return F.regexp_replace(_col(c), URL_PATTERN, "")
+    c = _col(c)
+    return F.when(c.contains("http") | c.contains("www"), F.regexp_replace(c, URL_PATTERN, "")).otherwise(c)
 
 
 def strip_quotes_and_newlines(c) -> Column:
     """Remove ASCII double quotes and line feeds, inserting nothing."""
-    return F.translate(_col(c), '"\n', "")
+    return F.replace(F.replace(_col(c), F.lit('"'), F.lit("")), F.lit("\n"), F.lit(""))
 
 
 def trim_text(c) -> Column:
