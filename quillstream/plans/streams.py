@@ -37,3 +37,21 @@ def aggregate_with_restart(spark: SparkSession, topic_path: str, snapshots_path:
     second = start_aggregate(spark, source(), snapshots_path, result, checkpoint, watermark_delay)
     second.awaitTermination()
     return upserted_table(spark, result)
+
+
+def collect_then_aggregate(spark: SparkSession, lines_path: str, snapshots_path: str, root: str,
+                           watermark_delay: str = "1 hour") -> DataFrame:
+    """Both streaming stages linked by a topic folder: received lines are published as
+    events, and the topic is aggregated into the keyed result table. Each stage has its
+    own checkpoint, so either can be stopped and resumed independently."""
+    from quillstream.sources.streams import line_files_stream
+    from quillstream.streaming.jobs import start_collect
+
+    topic_dir = os.path.join(root, "topic")
+    collect = start_collect(line_files_stream(spark, lines_path), topic_dir, os.path.join(root, "collect-checkpoint"))
+    collect.awaitTermination()
+    aggregate = start_aggregate(spark, topic_files_stream(spark, topic_dir), snapshots_path,
+                                os.path.join(root, "result"), os.path.join(root, "aggregate-checkpoint"),
+                                watermark_delay)
+    aggregate.awaitTermination()
+    return upserted_table(spark, os.path.join(root, "result"))

@@ -115,3 +115,15 @@ def test_collect_job_publishes_every_line(spark):
                            os.path.join(root, "topic"), os.path.join(root, "ckpt"))
     q.awaitTermination()
     assert spark.read.schema(TOPIC_RECORDS).parquet(os.path.join(root, "topic")).count() == 2
+
+
+def test_collect_then_aggregate_equals_batch(spark, small_dir):
+    from quillstream.plans.aggregate import collect_and_aggregate
+    from quillstream.plans.streams import collect_then_aggregate
+    from quillstream.sources.tables import table_path
+    from tests.compare import normalise
+
+    root = tempfile.mkdtemp(prefix="both-", dir="/tmp")
+    streamed = collect_then_aggregate(spark, table_path(small_dir, "raw_lines"),
+                                      table_path(small_dir, "stat_snapshots"), root)
+    assert normalise(streamed.collect()) == normalise(collect_and_aggregate(spark, small_dir).collect())
