@@ -9,7 +9,7 @@ nothing is written to a machine-local temporary folder.
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +33,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "quillstream", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh table under the checkpoint root and read back.
+
+    Cuts the lineage, survives lost executors, and gives later joins a plain scan on that
+    side, so that Spark knows its size and can split a hot key's partition.
+    """
+    path = os.path.join(work_dir(df.sparkSession, name), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
