@@ -25,10 +25,10 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _WordHashes(dict):
-    """64-bit hashes of words, kept for the next texts; emptied when it holds a million."""
+    """64-bit hashes of words, kept for the next texts; emptied when it holds 200,000."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) >= 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -62,13 +62,20 @@ def _digest(values: np.ndarray) -> str:
 _SKETCHES = "doc_id long, text_key long, n_shingles long, set_key string, sketch array<long>"
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], words: int):
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in small parts, as shingle sets take more memory than their texts."""
     for batch in batches:
+        for k in range(0, batch.num_rows, rows):
+            yield batch.slice(k, rows)
+
+
+def _sketch(batches: Iterator[pa.RecordBatch], words: int):
+    for batch in _slices(batches):
         rows = []
         for text in batch.column(2):
             values = shingles(text.as_py(), words)
             rows.append((len(values), _digest(values), values[:SKETCH].view(np.int64)))
-        n, keys, sketches = zip(*rows) if rows else ((), (), ())
+        n, keys, sketches = zip(*rows)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(keys, pa.string()),
              pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "text_key", "n_shingles", "set_key", "sketch"])
@@ -115,7 +122,7 @@ def _full_sets(keys: DataFrame, sets: DataFrame, docs: DataFrame, words: int) ->
     texts = docs.join(wanted, ["doc_id", "text_key"]).groupBy("key").agg(F.first("text").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
+        for batch in _slices(batches):
             found = [shingles(text.as_py(), words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in found], pa.int64()),
