@@ -119,7 +119,8 @@ def _likely(pairs: DataFrame, sets: DataFrame, least_estimate: float) -> DataFra
 def _full_sets(keys: DataFrame, sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """``key, n, shingles`` of the sets in ``keys``, from the whole texts."""
     wanted = saved(keys.join(sets, "key").select("doc_id", "text_key", "key"), "wanted-sets")
-    texts = docs.join(wanted, ["doc_id", "text_key"]).groupBy("key").agg(F.first("text").alias("text"))
+    # The wanted sets grow with the corpus, so they are never broadcast.
+    texts = docs.join(wanted.hint("merge"), ["doc_id", "text_key"]).groupBy("key").agg(F.first("text").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]):
         for batch in _slices(batches):
@@ -191,11 +192,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5,
 
     lists = _posting_lists(sets, "sketch", SHARED)
     likely = _likely(with_hubs(lists), sets, percent / 100 - 0.3)
-    ends = likely.select(F.col("a").alias("key")).union(likely.select("b")).distinct()
-    links = _alike(likely, _full_sets(ends, sets, docs, words), percent)
+    # The texts move once, for every set that shares a list with another.
+    full = _full_sets(lists.select("key").distinct(), sets, docs, words)
+    links = _alike(likely, full, percent)
 
-    full = _full_sets(_in_groups(lists, links).select("key").distinct(), sets, docs, words)
-    exact = _posting_lists(full, "shingles", percent / 100)
+    undecided = _in_groups(lists, links).select("key").distinct()
+    exact = _posting_lists(full.join(undecided, "key"), "shingles", percent / 100)
     links = links.unionByName(_alike(with_hubs(_in_groups(exact, links)), full, percent))
     rest = _in_groups(exact, links)
     left = rest.filter("component <> largest").select("value", "key", "n", "after", "component")
