@@ -1,9 +1,8 @@
 """Where jobs keep checkpoints and written tables.
 
 Everything a job writes goes under the shared folder the cluster names in
-``spark.checkpoint.dir``. When that is unset, jobs fall back to a folder inside the
-session's table warehouse (``spark.sql.warehouse.dir``), which is shared storage too;
-nothing is written to a machine-local temporary folder.
+``spark.checkpoint.dir``; a cluster must set it. When it is unset, as on a single machine,
+jobs use a folder inside the session's table warehouse (``spark.sql.warehouse.dir``).
 """
 
 import os

@@ -12,7 +12,6 @@ from quillstream.functions.text import trim_text
 from quillstream.schemas import COUNTER_FIELDS, REGION_FIELD
 
 DECIMAL_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-_WIDE = "decimal(38,9)"
 
 
 def field(obj: Column, name: str) -> Column:
@@ -37,14 +36,11 @@ def counter_value(v: Column) -> Column:
     """Variant member → BIGINT by the counter rules (null when unusable)."""
     kind = value_kind(v)
     as_text = trim_text(F.try_variant_get(v, "$", "string"))
-    from_number = F.try_variant_get(v, "$", _WIDE)
-    from_text = F.when(as_text.rlike(DECIMAL_TEXT), as_text.try_cast(_WIDE))
-    dec = F.when(kind == "number", from_number).when(kind == "text", from_text)
-    return dec.try_cast("bigint")
-
-
-def is_usable(v: Column) -> Column:
-    return counter_value(v).isNotNull()
+    # The digits before the point, so that no rounding can carry into them.
+    whole = F.when(as_text.rlike(r"^[+-]?[.]"), F.lit("0")).otherwise(F.regexp_extract(as_text, r"^([+-]?[0-9]+)", 1))
+    with_exponent = F.try_variant_get(v, "$", "double").try_cast("bigint")
+    return F.when(kind.isin("number", "text") & as_text.rlike(DECIMAL_TEXT), whole.try_cast("bigint")) \
+        .when(kind == "number", with_exponent)
 
 
 def counters_of(obj: Column) -> list[Column]:

@@ -10,11 +10,7 @@ from pyspark.sql import functions as F
 from quillstream.functions.text import clean_text, content_hash
 from quillstream.functions.timefmt import parse_utc_time, utc_text
 
-_CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = f"tweet_hash STRING, tweet STRING, event_time STRING, {_CORRUPT} STRING"
-
-# Reject reasons, in the order they are tested.
-REJECT_REASONS = ["null_value", "not_utf8", "bad_json", "missing_hash", "bad_time"]
+_DECODE_SCHEMA = "array<struct<tweet_hash: string, tweet: string, event_time: string>>"
 
 
 def build_event(line, ts) -> Column:
@@ -43,10 +39,11 @@ def decode_events(df: DataFrame, value: str = "value") -> DataFrame:
     text = raw.cast("string")
     staged = df.withColumns({
         "_utf8": F.is_valid_utf8(text),
-        "_json": F.from_json(text, _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}),
+        # Read as the only element of a list, so that text after the object is not passed over.
+        "_json": F.from_json(F.concat(F.lit("["), text, F.lit("]")), _DECODE_SCHEMA, {"allowSingleQuotes": "false"}),
     })
-    j = F.col("_json")
-    bad_json = j.isNull() | j.getField(_CORRUPT).isNotNull()
+    j = F.get("_json", F.lit(0))
+    bad_json = j.isNull() | (F.size("_json") != 1)
     event_ts = parse_utc_time(j.getField("event_time"))
     reason = (
         F.when(raw.isNull(), F.lit("null_value"))

@@ -12,8 +12,9 @@ def first_delivery(lines: DataFrame, ties: Sequence[str] = ("collector", "line")
     replayed source costs one small shuffle keyed by seq."""
     cols = lines.columns
     picked = lines.groupBy("seq").agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct("ingest_ts", *ties)).alias("_r"))
-    return picked.select(*[F.col("_r").getField(c).alias(c) for c in cols])
+        F.min_by(F.struct(*[c for c in cols if c != "seq"]), F.struct("ingest_ts", *ties)).alias("_r"))
+    # The key itself, not a copy from the row, so that later steps know how the rows are dealt.
+    return picked.select(*[F.col(c) if c == "seq" else F.col("_r").getField(c).alias(c) for c in cols])
 
 
 def resent_event_groups(events: DataFrame) -> DataFrame:

@@ -1,16 +1,17 @@
 """User code hooks: a pluggable external service and typed one-to-one record translation.
 
-Both run Python inside tasks over Arrow batches (``mapInPandas``): the service is opened
+Both run Python inside tasks over Arrow batches (``mapInArrow``): the service is opened
 once per task, and the translator is applied to each record of a batch.
 """
 
 import sys
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 # Ship this module's functions to Python workers by value, so executors run them
 # without the package installed.
@@ -26,25 +27,24 @@ def service_lookup(df: DataFrame, open_service: Callable[[], object], reply: T.S
     def run(batches):
         service = open_service()
         answer = service.get() or {}
-        for pdf in batches:
-            for n in names:
-                pdf[n] = answer.get(n)
-            yield pdf
+        for batch in batches:
+            replies = [pa.array([answer.get(f.name)] * batch.num_rows, to_arrow_type(f.dataType)) for f in reply.fields]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *replies], [*batch.schema.names, *names])
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def translate_records(df: DataFrame, fn: Callable[[dict], dict | None], schema: T.StructType) -> DataFrame:
     """Apply ``fn`` (record dict → record dict of ``schema``) to every record; a ``None``
     result gives a row of nulls, so the mapping stays one-to-one."""
-    names = [f.name for f in schema.fields]
-
     def run(batches):
-        for pdf in batches:
-            out = [fn(r) or {} for r in pdf.to_dict("records")]
-            yield pd.DataFrame({n: [o.get(n) for o in out] for n in names})
+        for batch in batches:
+            out = [fn(r) or {} for r in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([o.get(f.name) for o in out], to_arrow_type(f.dataType)) for f in schema.fields],
+                [f.name for f in schema.fields])
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 class StaticReply:

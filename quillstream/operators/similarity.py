@@ -7,16 +7,19 @@ those prefix shingles, then every candidate's similarity is computed exactly, so
 qualifying pair is missed and no cap on partners is needed.
 """
 
-import math
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstream.config import ensure_checkpoint_dir
+from quillstream.operators.components import connected_components as component_labels
 from quillstream.functions.text import WHITESPACE_CLASS
 
 
+#: Products of a threshold and a count may miss a whole number by this much.
+ROUNDING = 1e-9
+
+
 def shingles(text) -> F.Column:
     """Distinct shingles of three consecutive whitespace-separated words (the whole word
     list when shorter)."""
@@ -34,13 +37,13 @@ def similar_pairs(texts: DataFrame, text: str = "text", threshold: float = 0.8)
     freq = sets.select(F.explode("s").alias("sh")).groupBy("sh").agg(F.count(F.lit(1)).alias("df"))
     exploded = sets.select("t", "n", F.explode("s").alias("sh")).join(freq, "sh")
     ranked = exploded.groupBy("t", "n").agg(F.array_sort(F.collect_list(F.struct("df", "sh"))).alias("ord"))
-    prefix_len = (F.col("n") - F.ceil(F.col("n") * F.lit(threshold)) + 1).cast("int")
+    prefix_len = (F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - ROUNDING) + 1).cast("int")
     prefixes = ranked.select("t", "n", F.explode(F.slice("ord", F.lit(1), prefix_len)).alias("p")) \
         .select("t", "n", F.col("p.sh").alias("sh"))
     a = prefixes.select(F.col("t").alias("text_a"), F.col("n").alias("na"), "sh")
     b = prefixes.select(F.col("t").alias("text_b"), F.col("n").alias("nb"), "sh")
     cand = a.join(b, "sh").filter(F.col("text_a") < F.col("text_b"))
-    cand = cand.filter((F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb")))
+    cand = cand.filter((F.least("na", "nb") >= F.lit(threshold) * F.greatest("na", "nb") - ROUNDING))
     cand = cand.select("text_a", "text_b").distinct()
     sa = sets.select(F.col("t").alias("text_a"), F.col("s").alias("sa"))
     sb = sets.select(F.col("t").alias("text_b"), F.col("s").alias("sb"))
@@ -48,39 +51,19 @@ def similar_pairs(texts: DataFrame, text: str = "text", threshold: float = 0.8)
     inter = F.size(F.array_intersect("sa", "sb"))
     union = F.size("sa") + F.size("sb") - inter
     sim = scored.select("text_a", "text_b", (inter / union).alias("similarity"))
-    return sim.filter(F.col("similarity") >= F.lit(threshold) - F.lit(1e-12))
+    return sim.filter(F.col("similarity") >= F.lit(threshold) - ROUNDING)
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v") -> DataFrame:
     """Label each vertex with the smallest vertex of its component (``v, component``).
 
-    Minimum-label propagation over the edge list, one join and aggregation per round
-    until no label changes; lineage is cut with ``checkpoint()`` each round. Vertices
-    without edges label themselves.
+    Vertices without edges label themselves.
     """
-    ensure_checkpoint_dir(vertices.sparkSession)
-    und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct().cache()
-    labels = und.select(F.col("src").alias("v")).distinct().withColumn("c", F.col("v")).checkpoint()
-    while True:
-        nbr = und.join(labels.withColumnRenamed("v", "src"), "src").groupBy("dst").agg(F.min("c").alias("m"))
-        new = labels.join(nbr.withColumnRenamed("dst", "v"), "v", "left") \
-            .select("v", F.least("c", F.coalesce("m", "c")).alias("c"), (F.col("m") < F.col("c")).alias("moved"))
-        new = new.checkpoint()
-        moved = new.filter(F.col("moved")).limit(1).count()
-        labels = new.drop("moved")
-        if moved == 0:
-            break
-    und.unpersist()
+    labels = component_labels(edges).withColumnRenamed("node", "v")
     out = vertices.select(F.col(vertex).alias("v")).join(labels, "v", "left")
-    return out.select(F.col("v").alias(vertex), F.coalesce("c", "v").alias("component"))
+    return out.select(F.col("v").alias(vertex), F.coalesce("component", "v").alias("component"))
 
 
 def component_sizes(labels: DataFrame, vertex: str = "v") -> DataFrame:
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(vertex, "component", "size")
-
-
-def prefix_length(n: int, threshold: float) -> int:
-    """Prefix length for a set of ``n`` shingles at ``threshold`` (for reference in tests)."""
-    return n - math.ceil(threshold * n) + 1

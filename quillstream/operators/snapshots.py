@@ -13,9 +13,6 @@ from quillstream.functions.counters import counters_of, region_of
 from quillstream.functions.timefmt import floor_to, MICROS_PER_HOUR
 from quillstream.schemas import COUNTER_COLUMNS
 
-# Above this many valid snapshots the validity ranges are joined by shuffle, not broadcast.
-BROADCAST_SNAPSHOT_LIMIT = 2_000_000
-
 
 def parsed_payload(snapshots: DataFrame) -> DataFrame:
     """Adds ``records`` (ARRAY<VARIANT>, null unless status 200 and a JSON array)."""
@@ -86,7 +83,6 @@ def attach_as_of(df: DataFrame, snapshots: DataFrame, at: str = "window_end",
     match. The open last range is a single row and is inlined as literals.
     """
     ranges = validity_ranges(snapshots)
-    n_ranges = ranges.count()
     last = ranges.orderBy(F.col("valid_from").desc(), F.col("fetch_id").desc()).take(1)
     closed = ranges.filter(F.col("valid_until").isNotNull() & (F.col("valid_until") > F.col("valid_from")))
     from_us = F.unix_micros(floor_to(F.col("valid_from"), bucket_micros))
@@ -96,8 +92,6 @@ def attach_as_of(df: DataFrame, snapshots: DataFrame, at: str = "window_end",
         F.col("fetch_id").alias("_fid"), F.col("valid_from").alias("_from"), F.col("valid_until").alias("_until"),
         *[F.col(c).alias(f"_{c}") for c in COUNTER_COLUMNS],
     )
-    if n_ranges <= BROADCAST_SNAPSHOT_LIMIT:
-        by_bucket = F.broadcast(by_bucket)
     keyed = df.withColumn("_bucket", F.unix_micros(floor_to(F.col(at), bucket_micros)))
     cond = ((keyed["_bucket"] == by_bucket["_bucket"]) & (F.col(at) >= F.col("_from")) & (F.col(at) < F.col("_until")))
     joined = keyed.join(by_bucket, cond, "left").drop(by_bucket["_bucket"]).drop(keyed["_bucket"])

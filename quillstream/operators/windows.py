@@ -49,11 +49,27 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     Uses ``max_by`` over a struct, a declarative aggregate with a partial phase, so each map
     task keeps one candidate per key and a hot key cannot overload one reducer.
     """
-    cols = [c for c in df.columns]
+    cols = [c for c in df.columns if c not in keys]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     picked = df.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order_cols)).alias("_row"))
-    return picked.select(*[F.col("_row").getField(c).alias(c) for c in cols])
+    return picked.select(*[F.col(c) if c in keys else F.col("_row").getField(c).alias(c) for c in df.columns])
+
+
+def latest_text_window(events: DataFrame, key: str = "tweet_hash", ts: str = "event_ts",
+                       order: Sequence[str] = ("partition", "offset"), text: str = "tweet",
+                       time_text: str = "event_time", duration: str = WINDOW) -> DataFrame:
+    """Each key's latest window, where all events of a key have the same text.
+
+    Returns ``key, window_start, window_end, n, content, timestamp`` as ``window_groups`` does. Only
+    a count and the first event of each window are kept, so a hot key's events never meet.
+    """
+    counts = events.groupBy(F.col(key), F.window(ts, duration).alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(_ordered_item(ts, order, text, time_text)).alias("first"))
+    latest = latest_per_key(counts, [key], ["w.start"])
+    return latest.select(
+        key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n",
+        F.array_repeat("first.x", F.col("n").cast("int")).alias("content"), F.col("first.tt").alias("timestamp"))
 
 
 def merge_partials(rows: DataFrame, keys: Sequence[str] = ("hash", "window_end")) -> DataFrame:

@@ -3,6 +3,7 @@ the streaming hot-key summary, and result-table registration."""
 
 import json
 import os
+import uuid
 import sys
 
 from pyspark import cloudpickle
@@ -71,9 +72,10 @@ def approx_hot_keys_stream(spark: SparkSession, tables_dir: str, k: int = 2_000)
     return heavy_keys(HotKeySummary(os.path.join(root, "summary"), k).latest(spark))
 
 
-def register_result_table(spark: SparkSession, tables_dir: str, name: str = "tweet_results") -> DataFrame:
+def register_result_table(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
     """Land the stored results as the table's data, register the table, then register it
-    again with recreation on; the rows survive."""
+    again with recreation on; the rows survive. Without a ``name`` the table gets a new one."""
+    name = name or f"tweet_results_{uuid.uuid4().hex[:12]}"
     root = work_dir(spark, "result-table")
     stored_results(spark, tables_dir).select(*RESULT_COLUMNS).write.parquet(root)
     register(spark, name, root)

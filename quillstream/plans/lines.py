@@ -153,7 +153,7 @@ def hashtag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     tags = first.select("seq", F.array_sort(F.array_distinct(hashtags("line"))).alias("tags")) \
         .filter(F.size("tags") >= 2)
     a = tags.select("seq", "tags", F.posexplode("tags").alias("i", "tag_a"))
-    b = a.select("seq", "tag_a", F.explode(F.slice("tags", F.col("i") + 2, F.lit(1_000_000))).alias("tag_b"))
+    b = a.select("seq", "tag_a", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("tag_b"))
     return b.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("lines"))
 
 

@@ -91,8 +91,11 @@ class AppendSink:
 def register_result_table(spark: SparkSession, name: str, path: str, recreate: bool = False) -> DataFrame:
     """Declare the typed result table (hash is its key) over ``path``, creating it if
     absent. The table is external, so recreating drops only the definition: stored rows
-    survive re-registration."""
-    if recreate:
+    survive re-registration. A managed table's rows would go with its definition, so
+    recreating over one is refused."""
+    if recreate and spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; dropping its definition would delete its rows")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RESULT.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{path}' "
