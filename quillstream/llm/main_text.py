@@ -94,7 +94,7 @@ def repeated_tokens(tokens: np.ndarray, page: np.ndarray, run: int, pages: int)
     while length < run:
         step = min(length, run - length)
         after = np.full(n, -1, np.int64)
-        after[:n - step] = rank[step:]
+        after[:max(0, n - step)] = rank[step:]
         rank = np.unique(rank * (n + 2) + after + 1, return_inverse=True)[1].astype(np.int64)
         length += step
     whole = np.zeros(n, bool)
