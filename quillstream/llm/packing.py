@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstream.config import saved
-from quillstream.llm.tokens import text_encoder
+from quillstream.llm.tokens import GROUP, text_encoder
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACED = _PIECE + ", node long, bin long, offset long, full boolean"
@@ -56,8 +56,8 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, size
     for batch in batches:
         ids, texts = batch.column(0).to_pylist(), batch.column(1)
         rows = []
-        for k in range(0, len(ids), 500):
-            for doc, coded in zip(ids[k:k + 500], encoder.encode(texts.slice(k, 500).to_pylist())):
+        for k in range(0, len(ids), GROUP):
+            for doc, coded in zip(ids[k:k + GROUP], encoder.encode(texts.slice(k, GROUP).to_pylist())):
                 coded = np.append(coded, np.uint32(end_id)).astype("<u4")
                 at = 0
                 for piece, end in enumerate(range((len(coded) - 1) % size + 1, len(coded) + 1, size)):

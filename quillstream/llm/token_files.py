@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillstream.config import saved
-from quillstream.llm.tokens import text_encoder
+from quillstream.llm.tokens import GROUP, text_encoder
 
 MAGIC = b"QSTOKENS"
 BLOCK_IDS = 4096
@@ -106,15 +106,15 @@ def _write_file(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
     doc_ids, lengths, offsets, rest = [], [], [len(MAGIC)], np.zeros(0, np.uint32)
     for batch in batches:
         ids, texts = batch.column(0).to_pylist(), batch.column(1)
-        for k in range(0, len(ids), 500):
+        for k in range(0, len(ids), GROUP):
             if out is None:
                 store, inner = fs.FileSystem.from_uri(folder)
                 path = f"{inner}/{uuid.uuid4().hex}.tokens"
                 store.create_dir(inner)
                 out = store.open_output_stream(path)
                 out.write(MAGIC)
-            coded = [np.append(x, np.uint32(end_id)) for x in encoder.encode(texts.slice(k, 500).to_pylist())]
-            doc_ids += ids[k:k + 500]
+            coded = [np.append(x, np.uint32(end_id)) for x in encoder.encode(texts.slice(k, GROUP).to_pylist())]
+            doc_ids += ids[k:k + GROUP]
             lengths += map(len, coded)
             rest = np.concatenate([rest, *coded])
             full = len(rest) // BLOCK_IDS * BLOCK_IDS

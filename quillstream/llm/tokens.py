@@ -8,6 +8,8 @@ import numpy as np
 
 #: Words whose ids a worker keeps. Later words are tokenized each time they occur.
 KEPT_WORDS = 400_000
+#: Texts whose new words are tokenized together, each once.
+GROUP = 4000
 #: A space beside other white space, where a word's ids depend on what stands next to it.
 _UNEVEN = re.compile(r"\s\s|^ | $")
 
@@ -48,8 +50,8 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """One array of unsigned 32-bit ids per text; null counts as empty."""
         out = []
-        for k in range(0, len(texts), 400):
-            some = [t or "" for t in texts[k:k + 400]]
+        for k in range(0, len(texts), GROUP):
+            some = [t or "" for t in texts[k:k + GROUP]]
             split = [None if _UNEVEN.search(t) else t.split(" ") for t in some]
             new = set().union(*(p[1:] for p in split if p)).difference(self.ids)
             if new:
