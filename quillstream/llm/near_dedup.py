@@ -94,7 +94,7 @@ def _posting_lists(sets: DataFrame, values: str, shared: float) -> DataFrame:
     common = saved(held.groupBy("value").agg(F.count("*").alias("holders")).filter("holders > 1"), "holders")
     found = held.join(common, "value").groupBy("key").agg(
         F.first("n").alias("n"), F.first("size").alias("size"),
-        F.array_sort(F.collect_list(F.struct("holders", "value"))).alias("held"))
+        F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("held"))
     # Values that only this set holds are rarer than all others and lead nowhere.
     length = F.greatest(F.lit(0), F.size("held") - F.ceil(F.col("size") * shared).cast("int") + 1)
     central = F.aggregate("held", F.lit(0.0), lambda total, x: total + F.log(x["holders"])) / F.col("size")
@@ -110,7 +110,7 @@ def _likely(pairs: DataFrame, sets: DataFrame, least_estimate: float) -> DataFra
     two = sets.select(F.col("key").alias("b"), F.col("sketch").alias("sb"))
     # Hashes are unsigned; with the top bit flipped they sort as such.
     top = F.lit(-(1 << 63))
-    union = F.array_sort(F.transform(F.array_union("sa", "sb"), lambda x: x.bitwiseXOR(top)))
+    union = F.sort_array(F.transform(F.array_union("sa", "sb"), lambda x: x.bitwiseXOR(top)))
     least = F.transform(F.slice(union, 1, SKETCH), lambda x: x.bitwiseXOR(top))
     estimate = F.size(F.array_intersect(F.array_intersect("sa", "sb"), least)) / F.size(least)
     return saved(pairs.join(one, "a").join(two, "b").filter(estimate >= least_estimate).select("a", "b"), "likely-pairs")
