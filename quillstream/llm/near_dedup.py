@@ -120,7 +120,9 @@ def _full_sets(keys: DataFrame, sets: DataFrame, docs: DataFrame, words: int) ->
     """``key, n, shingles`` of the sets in ``keys``, from the whole texts."""
     wanted = saved(keys.join(sets, "key").select("doc_id", "text_key", "key"), "wanted-sets")
     # The wanted sets grow with the corpus, so they are never broadcast.
-    texts = docs.join(wanted.hint("merge"), ["doc_id", "text_key"]).groupBy("key").agg(F.first("text").alias("text"))
+    # Grouping by the join's columns as well leaves the texts where the join has put them.
+    texts = docs.join(wanted.hint("merge"), ["doc_id", "text_key"]).groupBy("doc_id", "text_key", "key") \
+        .agg(F.first("text").alias("text")).select("key", "text")
 
     def run(batches: Iterator[pa.RecordBatch]):
         for batch in _slices(batches):
