@@ -39,14 +39,14 @@ def with_fingerprint(df: DataFrame, text_col: str, out: str) -> DataFrame:
     """Add ``out``: the ``KEPT`` smallest distinct anchor hashes, ascending. Equal texts have
     equal fingerprints; a text without words has an empty one. ``out`` must be a new name."""
     anchors = out + "_anchors"
-    hashes = F.array_sort(F.array_distinct(F.transform(anchors, lambda x: x["hash"])))
+    hashes = F.sort_array(F.array_distinct(F.transform(anchors, lambda x: x["hash"])))
     return with_anchors(df, text_col, anchors).withColumn(out, F.slice(hashes, 1, KEPT)).drop(anchors)
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of common anchors, from 0 to 1, estimated from two fingerprint columns by the
     smallest hashes of their union. Two empty fingerprints are alike, an empty one and another not."""
-    least = F.slice(F.array_sort(F.array_union(a, b)), 1, KEPT)
+    least = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
     both = F.size(F.array_intersect(F.array_intersect(a, b), least))
     return F.when(F.size(least) == 0, 1.0).otherwise(both / F.size(least))
 
