@@ -65,3 +65,9 @@ def decode_events(df: DataFrame, value: str = "value") -> DataFrame:
 def valid_events(df: DataFrame, value: str = "value") -> DataFrame:
     """Only the records that decode; adds the decoded columns."""
     return decode_events(df, value).filter(F.col("reject_reason").isNull()).drop("reject_reason")
+
+
+def rejected_events(df: DataFrame) -> DataFrame:
+    """Only the topic records that do not decode, with the first reason that applies and the raw bytes."""
+    return decode_events(df).filter(F.col("reject_reason").isNotNull()).select(
+        "partition", "offset", "timestamp", F.col("reject_reason").alias("reason"), "value")

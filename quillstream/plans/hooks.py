@@ -63,13 +63,13 @@ def translate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return translate(topic_records(spark, tables_dir).select("partition", "offset", "value"), decode_record, DECODED)
 
 
-def approx_hot_keys_stream(spark: SparkSession, tables_dir: str, k: int = 2_000) -> DataFrame:
-    """The topic read as a stream into a bounded Misra-Gries summary; the heavy keys."""
+def approx_hot_keys_stream(spark: SparkSession, tables_dir: str, items: int = 50_000) -> DataFrame:
+    """The topic read as a stream into a bounded frequency sketch; the heavy keys."""
     root = work_dir(spark, "hot-keys")
     q = start_hot_keys(topic_files_stream(spark, table_path(tables_dir, "topic_records")),
-                       os.path.join(root, "summary"), os.path.join(root, "checkpoint"), k)
+                       os.path.join(root, "summary"), os.path.join(root, "checkpoint"), items)
     q.awaitTermination()
-    return heavy_keys(HotKeySummary(os.path.join(root, "summary"), k).latest(spark))
+    return heavy_keys(HotKeySummary(os.path.join(root, "summary"), items).latest(spark))
 
 
 def register_result_table(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:

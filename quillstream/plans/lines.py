@@ -9,7 +9,6 @@ from quillstream.functions.text import (
 from quillstream.functions.timefmt import seconds_between, utc_date, utc_hour
 from quillstream.operators.dedupe import first_delivery
 from quillstream.operators.ordering import max_of_earlier
-from quillstream.operators.sketches import misra_gries_top
 from quillstream.sources.tables import raw_lines
 
 
@@ -183,13 +182,11 @@ def approx_distinct_texts_hourly(spark: SparkSession, tables_dir: str, lg_k: int
     return g.select("hour", F.hll_sketch_estimate("sk").cast("long").alias("distinct_texts"))
 
 
-def approx_top_hashtags(spark: SparkSession, tables_dir: str, top: int = 20, counters: int = 2_000) -> DataFrame:
-    """The ``top`` most used tags, estimated with a mergeable Misra-Gries summary of
-    ``counters`` entries per task: estimates undercount by at most N / (counters + 1)."""
-    tags = _tagged(spark, tables_dir).select("tag")
-    summary = misra_gries_top(tags, "tag", counters)
-    return summary.orderBy(F.col("count").desc(), F.col("tag")).limit(top) \
-        .select("tag", F.col("count").alias("lines"))
+def approx_top_hashtags(spark: SparkSession, tables_dir: str, top: int = 20, counters: int = 50_000) -> DataFrame:
+    """The ``top`` most used tags, estimated by a mergeable sketch of ``counters`` entries: estimates
+    are off by at most 3.5 / ``counters`` of all tag uses."""
+    best = _tagged(spark, tables_dir).agg(F.expr(f"approx_top_k(tag, {top}, {counters})").alias("best"))
+    return best.select(F.inline("best").alias("tag", "lines"))
 
 
 def sliding_hashtag_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:

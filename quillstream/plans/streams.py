@@ -1,18 +1,53 @@
-"""Streaming runs of the aggregation that end in a readable result table."""
+"""Jobs that run as streams over landed files until the input is exhausted, and read back what
+they wrote."""
 
 import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quillstream.sources.streams import topic_files_stream
-from quillstream.streaming.jobs import start_aggregate
-from quillstream.streaming.sinks import upserted_table
+from quillstream.config import work_dir
+from quillstream.functions.events import valid_events
+from quillstream.schemas import TOPIC_RECORDS
+from quillstream.sources.streams import line_files_stream, line_text_stream, topic_files_stream
+from quillstream.sources.tables import table_path, topic_records
+from quillstream.streaming.jobs import start_aggregate, start_collect, start_collect_once
+from quillstream.streaming.sinks import read_log
+from quillstream.streaming.window_log import closed_windows, result_table
+
+
+def collect_lines_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One published event per source position: the earliest delivery, with its seq as event id."""
+    root = work_dir(spark, "collect-once")
+    topic = os.path.join(root, "topic")
+    start_collect_once(line_files_stream(spark, table_path(tables_dir, "raw_lines")), topic,
+                       os.path.join(root, "checkpoint")).awaitTermination()
+    events = valid_events(read_log(spark, topic, TOPIC_RECORDS))
+    return events.select(F.col("offset").alias("event_id"), "tweet_hash", "tweet", "event_time")
+
+
+def collect_text(spark: SparkSession, text_dir: str, root: str) -> DataFrame:
+    """Publish the lines of a folder of text files, stamped with the time of reading. Returns the
+    events of the topic under ``root``; a second run there adds only new files."""
+    topic = os.path.join(root, "topic")
+    start_collect(line_text_stream(spark, text_dir), topic, os.path.join(root, "checkpoint")).awaitTermination()
+    events = valid_events(spark.read.schema(TOPIC_RECORDS).parquet(topic))
+    return events.select("tweet_hash", "tweet", "event_time", "value")
+
+
+def aggregate_topic_to_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole topic aggregated into the keyed result table with current counters. Records that
+    do not decode go to the rejects table beside it."""
+    root = work_dir(spark, "aggregate")
+    result = os.path.join(root, "result")
+    start_aggregate(spark, topic_files_stream(spark, table_path(tables_dir, "topic_records")),
+                    table_path(tables_dir, "stat_snapshots"), result, os.path.join(root, "checkpoint")).awaitTermination()
+    return result_table(spark, result)
 
 
 def aggregate_with_restart(spark: SparkSession, topic_path: str, snapshots_path: str, root: str,
-                           stop_after_batches: int = 2, files_per_batch: int = 1,
-                           watermark_delay: str = "1 hour") -> DataFrame:
+                           stop_after_batches: int = 2, files_per_batch: int = 1) -> DataFrame:
     """Run the streaming aggregation over a folder of topic files, stop it once
     ``stop_after_batches`` micro-batches have completed, then resume it on the same
     checkpoint until the input is exhausted. Returns the keyed result table.
@@ -20,38 +55,49 @@ def aggregate_with_restart(spark: SparkSession, topic_path: str, snapshots_path:
     A batch interrupted by the stop is replayed on resume under the same batch id, and
     the sink replaces that batch's output, so nothing is counted twice.
     """
-    checkpoint = os.path.join(root, "checkpoint")
     result = os.path.join(root, "result")
 
-    def source():
-        return topic_files_stream(spark, topic_path, max_files_per_trigger=files_per_batch)
+    def start():
+        topic = topic_files_stream(spark, topic_path, max_files_per_trigger=files_per_batch)
+        return start_aggregate(spark, topic, snapshots_path, result, os.path.join(root, "checkpoint"))
 
-    first = start_aggregate(spark, source(), snapshots_path, result, checkpoint, watermark_delay,
-                            trigger={"processingTime": "0 seconds"})
+    first = start()
     while first.isActive:
         progress = first.lastProgress
         if progress is not None and progress["batchId"] + 1 >= stop_after_batches:
             break
-        time.sleep(0.2)
+        time.sleep(0.1)
+    if first.exception():
+        raise first.exception()
     first.stop()
-    second = start_aggregate(spark, source(), snapshots_path, result, checkpoint, watermark_delay)
-    second.awaitTermination()
-    return upserted_table(spark, result)
+    start().awaitTermination()
+    return result_table(spark, result)
+
+
+def restart_aggregate_from_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The aggregation stopped midway and resumed, over the topic landed in several files."""
+    root = work_dir(spark, "restart")
+    landed = os.path.join(root, "topic")
+    topic_records(spark, tables_dir).repartition(12).write.parquet(landed)
+    return aggregate_with_restart(spark, landed, table_path(tables_dir, "stat_snapshots"),
+                                  os.path.join(root, "run"), files_per_batch=4)
+
+
+def windows_closed_by(spark: SparkSession, topic_path: str, snapshots_path: str, root: str,
+                      delay: str = "0 seconds") -> DataFrame:
+    """Aggregate a topic and return the windows that its watermark has closed. The watermark follows
+    the partitions that still bring events, so a silent one holds no window open."""
+    start_aggregate(spark, topic_files_stream(spark, topic_path), snapshots_path, os.path.join(root, "result"),
+                    os.path.join(root, "checkpoint")).awaitTermination()
+    return closed_windows(spark, os.path.join(root, "result"), delay)
 
 
-def collect_then_aggregate(spark: SparkSession, lines_path: str, snapshots_path: str, root: str,
-                           watermark_delay: str = "1 hour") -> DataFrame:
+def collect_then_aggregate(spark: SparkSession, lines_path: str, snapshots_path: str, root: str) -> DataFrame:
     """Both streaming stages linked by a topic folder: received lines are published as
     events, and the topic is aggregated into the keyed result table. Each stage has its
     own checkpoint, so either can be stopped and resumed independently."""
-    from quillstream.sources.streams import line_files_stream
-    from quillstream.streaming.jobs import start_collect
-
-    topic_dir = os.path.join(root, "topic")
-    collect = start_collect(line_files_stream(spark, lines_path), topic_dir, os.path.join(root, "collect-checkpoint"))
-    collect.awaitTermination()
-    aggregate = start_aggregate(spark, topic_files_stream(spark, topic_dir), snapshots_path,
-                                os.path.join(root, "result"), os.path.join(root, "aggregate-checkpoint"),
-                                watermark_delay)
-    aggregate.awaitTermination()
-    return upserted_table(spark, os.path.join(root, "result"))
+    topic = os.path.join(root, "topic")
+    start_collect(line_files_stream(spark, lines_path), topic, os.path.join(root, "collect-checkpoint")).awaitTermination()
+    start_aggregate(spark, topic_files_stream(spark, topic), snapshots_path, os.path.join(root, "result"),
+                    os.path.join(root, "aggregate-checkpoint")).awaitTermination()
+    return result_table(spark, os.path.join(root, "result"))

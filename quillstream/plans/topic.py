@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quillstream.functions.events import decode_events, valid_events
+from quillstream.config import saved
+from quillstream.functions.events import decode_events, rejected_events, valid_events
 from quillstream.functions.timefmt import epoch_millis, floor_to, seconds_between, utc_hour, utc_text
 from quillstream.operators.dedupe import resent_event_groups
 from quillstream.operators.ordering import max_of_earlier
@@ -23,10 +24,9 @@ def decode_topic_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that cannot be decoded, with the first reason that applies and the raw bytes."""
-    d = decode_events(topic_records(spark, tables_dir))
-    return d.filter(F.col("reject_reason").isNotNull()).select(
-        "partition", "offset", "timestamp", F.col("reject_reason").alias("reason"), "value")
+    """The rejects table: records that cannot be decoded, with the first reason that applies and
+    the raw bytes."""
+    return saved(rejected_events(topic_records(spark, tables_dir)), "rejects")
 
 
 def dedupe_resent_events(spark: SparkSession, tables_dir: str) -> DataFrame:

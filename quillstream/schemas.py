@@ -39,6 +39,14 @@ STAT_SNAPSHOTS = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+REJECTS = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("value", T.BinaryType()),
+])
+
 # The wire form of one event: three strings.
 EVENT = T.StructType([
     T.StructField("tweet_hash", T.StringType()),

@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from quillstream.schemas import TABLES
 
@@ -17,6 +18,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with the columns of ``schema``, matched by name and cast where that is safe. Other
+    columns are left out. A missing column raises ``ValueError``."""
+    missing = [c for c in schema.names if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {missing}")
+    return df.to(schema)
+
+
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_lines")
 

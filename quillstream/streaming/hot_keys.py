@@ -1,60 +1,51 @@
-"""Running heavy-hitter estimate of text keys on the topic stream, with bounded state.
+"""Running estimate of the heaviest text keys on the topic stream, with bounded state.
 
-Each micro-batch is counted exactly by a distributed aggregation, then merged into the
-previous batch's Misra-Gries summary of at most ``k`` counters. The summary after batch
-N is stored in its own folder, so a replayed batch recomputes the same summary from
-batch N - 1 and nothing is counted twice.
+The state is one frequency sketch. That of batch N is made from the sketch of the batch before
+and the records of batch N, and has a folder of its own, so a replayed batch counts nothing twice.
 """
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quillstream.functions.events import valid_events
-from quillstream.operators.sketches import merge
-from quillstream.streaming.sinks import path_exists
+from quillstream.streaming.sinks import finished_batches, write_batch
 
 
 class HotKeySummary:
-    """``foreachBatch`` callback maintaining the summary under ``root``."""
-
-    def __init__(self, root: str, k: int = 2_000, key: str = "tweet_hash"):
-        self.root, self.k, self.key = root, k, key
+    """``foreachBatch`` callback that keeps a sketch of at most ``items`` keys under ``root``."""
 
-    def _dir(self, batch_id: int) -> str:
-        return os.path.join(self.root, f"batch_id={batch_id}")
+    def __init__(self, root: str, items: int = 50_000, key: str = "tweet_hash"):
+        self.root, self.items, self.key = root, items, key
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        counts = batch.groupBy(self.key).agg(F.count(F.lit(1)).alias("count"))
-        n = batch.count()
-        if batch_id > 0 and path_exists(spark, self._dir(batch_id - 1)):
-            prev = spark.read.parquet(self._dir(batch_id - 1))
-            n += prev.select("n").first()["n"] if prev.take(1) else 0
-            counts = counts.unionByName(prev.select(self.key, "count"))
-        summary = merge(counts, self.key, self.k).withColumn("n", F.lit(n).cast("long"))
-        if not summary.take(1):
-            summary = spark.createDataFrame([(None, 0, n)], f"{self.key} string, count long, n long")
-        summary.coalesce(1).write.mode("overwrite").parquet(self._dir(batch_id))
+        sketch = batch.agg(F.expr(f"approx_top_k_accumulate({self.key}, {self.items})").alias("sketch"),
+                           F.count(F.lit(1)).alias("n"))
+        earlier = [b for b in finished_batches(batch.sparkSession, self.root) if b < batch_id]
+        if earlier:
+            sketch = sketch.unionByName(self._read(batch.sparkSession, earlier[-1])).agg(
+                F.expr(f"approx_top_k_combine(sketch, {self.items})").alias("sketch"), F.sum("n").alias("n"))
+        write_batch(sketch, self.root, batch_id)
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        dirs = spark.read.option("basePath", self.root).parquet(self.root)
-        last = dirs.agg(F.max("batch_id")).first()[0]
-        return dirs.filter(F.col("batch_id") == last).drop("batch_id")
+        """One row: the newest ``sketch`` and the ``n`` records in it."""
+        return self._read(spark, finished_batches(spark, self.root)[-1])
+
+    def _read(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return spark.read.parquet(f"{self.root}/log/batch_id={batch_id}")
 
 
-def start_hot_keys(topic: DataFrame, root: str, checkpoint: str, k: int = 2_000,
+def start_hot_keys(topic: DataFrame, root: str, checkpoint: str, items: int = 50_000,
                    trigger: dict | None = None) -> StreamingQuery:
     valid = valid_events(topic).select("tweet_hash")
-    w = valid.writeStream.option("checkpointLocation", checkpoint).foreachBatch(HotKeySummary(root, k))
+    w = valid.writeStream.option("checkpointLocation", checkpoint).foreachBatch(HotKeySummary(root, items))
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def heavy_keys(summary: DataFrame, report_share: float = 0.0075) -> DataFrame:
-    """Keys whose estimate reaches ``report_share`` of all records seen. With ``k`` = 2000
-    the estimate undercounts by under 0.0005 N, so every key above 1 % is reported and
-    none below 0.5 %."""
-    return summary.filter(F.col("tweet_hash").isNotNull() & (F.col("count") >= F.col("n") * F.lit(report_share))) \
-        .select("tweet_hash", F.col("count").alias("records"))
+    """Keys whose estimate reaches ``report_share`` of all records seen. Estimates are off by at most
+    3.5 / ``items`` of them, so every key above 1 % is reported and none below 0.5 %."""
+    most = int(2 / report_share)  # more keys than can reach the share
+    keys = summary.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("k"))
+    return keys.filter(F.col("k.count") >= F.col("n") * report_share).select(
+        F.col("k.item").alias("tweet_hash"), F.col("k.count").alias("records"))

@@ -1,18 +1,21 @@
 """The streaming jobs: collect (lines → topic) and aggregate (topic → keyed results).
 
-Both keep offsets and state in a checkpoint folder, so a stopped job resumes where it
-left off: no record is read twice or skipped, and open windows are completed after a
-restart.
+Both keep offsets in a checkpoint folder, so a stopped job resumes where it left off: no record
+is read twice or skipped. A checkpoint and the output of its job belong together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quillstream.functions.events import build_event, decode_events, encode_event
+from quillstream.functions.events import encode_event
+from quillstream.functions.text import clean_text, content_hash
+from quillstream.functions.timefmt import utc_text
+from quillstream.operators.dedupe import first_delivery
 from quillstream.operators.snapshots import attach_current
-from quillstream.schemas import STAT_SNAPSHOTS
-from quillstream.streaming.sinks import UpsertSink
+from quillstream.schemas import STAT_SNAPSHOTS, TOPIC_RECORDS
+from quillstream.streaming.sinks import finished_batches, read_log, write_batch
+from quillstream.streaming.window_log import WindowLog
 
 TOPIC = "posts"
 
@@ -21,64 +24,56 @@ def topic_rows(lines: DataFrame, topic: str = TOPIC) -> DataFrame:
     """Lines → topic rows (``partition, offset, timestamp, topic, key, value``).
 
     The file-backed topic has one partition whose offsets are the source positions, so
-    consumers ordering by (event time, partition, offset) see arrival order.
+    consumers ordering by (event time, partition, offset) see arrival order. Lines from text
+    or a socket have no position, and their offset is null.
     """
-    e = build_event(F.col("line"), F.col("ingest_ts"))
-    return lines.select(
-        F.lit(0).cast("int").alias("partition"), F.col("seq").cast("long").alias("offset"),
+    seq = F.col("seq") if "seq" in lines.columns else F.lit(None)
+    # Cleaned in a step of its own, so that hashing does not clean every line again.
+    cleaned = lines.select(seq.cast("long").alias("offset"), "ingest_ts", clean_text("line").alias("tweet"))
+    event = F.struct(content_hash("tweet").alias("tweet_hash"), "tweet", utc_text("ingest_ts").alias("event_time"))
+    return cleaned.select(
+        F.lit(0).cast("int").alias("partition"), "offset",
         F.current_timestamp().alias("timestamp"), F.lit(topic).alias("topic"),
-        F.lit(None).cast("binary").alias("key"), encode_event(e).alias("value"))
+        F.lit(None).cast("binary").alias("key"), encode_event(event).alias("value"))
 
 
-def start_collect(lines: DataFrame, topic_dir: str, checkpoint: str, once_within: str | None = None,
-                  trigger: dict | None = None) -> StreamingQuery:
+def start_collect(lines: DataFrame, topic_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Publish every received line as a JSON event into a Parquet topic folder.
 
     The file sink commits each micro-batch through its metadata log, so a restarted job
-    neither loses nor duplicates events. With ``once_within`` (a watermark delay such as
-    ``"1 hour"``) a line delivered again with the same seq inside that delay is published
-    only once.
+    neither loses nor duplicates events.
     """
-    src = lines
-    if once_within:
-        src = src.withWatermark("ingest_ts", once_within).dropDuplicatesWithinWatermark(["seq"])
-    w = (topic_rows(src).writeStream.format("parquet").option("path", topic_dir)
-         .option("checkpointLocation", checkpoint).queryName(f"collect-{abs(hash(topic_dir)) % 10**8}"))
+    w = topic_rows(lines).writeStream.format("parquet").option("path", topic_dir).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_collect_kafka(lines: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str) -> StreamingQuery:
-    """Publish events to a Kafka topic (values only, no key; at least once)."""
-    e = build_event(F.col("line"), F.col("ingest_ts"))
-    return (lines.select(encode_event(e).alias("value")).writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
-            .option("checkpointLocation", checkpoint).start())
+class PublishOnce:
+    """``foreachBatch`` callback that publishes each source position once, however late it is
+    delivered again. The topic under ``root`` is itself the record of what was published."""
 
+    def __init__(self, root: str):
+        self.root = root
 
-def window_updates(topic: DataFrame, watermark_delay: str = "0 seconds", duration: str = "20 seconds") -> DataFrame:
-    """Valid events grouped by key and tumbling window behind an event-time watermark.
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        spark = lines.sparkSession
+        if batch_id in finished_batches(spark, self.root):
+            return  # replayed after its events were written
+        published = read_log(spark, self.root, TOPIC_RECORDS).filter(F.col("batch_id") < batch_id)
+        new = first_delivery(lines).join(published.select(F.col("offset").alias("seq")), "seq", "left_anti")
+        write_batch(topic_rows(new), self.root, batch_id)
 
-    In update mode each micro-batch emits the windows it changed with their full content
-    so far; the upsert sink keeps the newest version. Windows behind the watermark are
-    evicted from state.
-    """
-    valid = decode_events(topic).filter(F.col("reject_reason").isNull())
-    item = F.struct(F.col("event_ts").alias("t"), F.col("partition").alias("p"), F.col("offset").alias("o"),
-                    F.col("tweet").alias("x"), F.col("event_time").alias("tt"))
-    g = (valid.withWatermark("event_ts", watermark_delay)
-         .groupBy(F.col("tweet_hash"), F.window("event_ts", duration).alias("w"))
-         .agg(F.collect_list(item).alias("items")))
-    items = F.array_sort("items")
-    return g.select(
-        F.col("tweet_hash").alias("hash"), F.transform(items, lambda i: i["x"]).alias("content"),
-        items[0]["tt"].alias("timestamp"), F.col("w.end").alias("window_end"))
+
+def start_collect_once(lines: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Publish each line once by its ``seq``: the earliest delivery of the batch that brings it first."""
+    w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(PublishOnce(root))
+    return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def rejects(topic: DataFrame) -> DataFrame:
-    """Records that do not decode, with the reason, for the rejects table."""
-    d = decode_events(topic)
-    return d.filter(F.col("reject_reason").isNotNull()).select(
-        "partition", "offset", "timestamp", F.col("reject_reason").alias("reason"), "value")
+def start_collect_kafka(lines: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str) -> StreamingQuery:
+    """Publish events to a Kafka topic (values only, no key; at least once)."""
+    return (topic_rows(lines).select("value").writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+            .option("checkpointLocation", checkpoint).start())
 
 
 def current_counters(spark: SparkSession, snapshots_path: str):
@@ -91,27 +86,9 @@ def current_counters(spark: SparkSession, snapshots_path: str):
 
 
 def start_aggregate(spark: SparkSession, topic: DataFrame, snapshots_path: str, result_root: str,
-                    checkpoint: str, watermark_delay: str = "0 seconds",
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Aggregate the topic into the keyed result table with current counters."""
-    sink = UpsertSink(result_root, enrich=current_counters(spark, snapshots_path))
-    w = (window_updates(topic, watermark_delay).writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint).foreachBatch(sink))
-    return w.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def start_quarantine(topic: DataFrame, rejects_dir: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Write undecodable records to a rejects folder instead of failing the job."""
-    w = (rejects(topic).writeStream.format("parquet").option("path", rejects_dir)
-         .option("checkpointLocation", checkpoint))
+                    checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Aggregate the topic into the window log under ``result_root``, with current counters.
+    ``quillstream.streaming.window_log`` reads its results, rejects and late counts."""
+    sink = WindowLog(result_root, enrich=current_counters(spark, snapshots_path))
+    w = topic.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return w.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the watermark dropped over the query's recent progress reports."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            total += int(op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
-    return total

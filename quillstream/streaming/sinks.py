@@ -1,12 +1,14 @@
-"""Sinks for micro-batches: keyed upsert, unkeyed append, and table registration.
+"""Tables that jobs write, in two forms that survive replays and lost executors.
 
-Both batch sinks write each micro-batch into its own ``batch_id=N`` folder, replacing
-that folder when a batch is replayed after a failure, so a replay never adds rows. The
-keyed view resolves the latest row per key over the whole log; ``compact`` rewrites the
-log into one resolved snapshot when it grows.
+A log table keeps the rows of each batch in a ``batch_id=N`` folder of its own. A batch that is
+replayed after a failure replaces its folder, so it never adds rows. A versioned table is
+replaced whole: every version gets a new folder, and readers take the newest finished one.
+Superseded folders stay until a retention rule of the storage removes them.
 """
 
 import os
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +18,14 @@ from quillstream.operators.windows import latest_per_key
 from quillstream.schemas import RESULT, RESULT_COLUMNS, WINDOW_RESULTS
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system (local, HDFS or object store)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+def _finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders matching ``pattern`` whose write has finished."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    found = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(jpath)
+    return [s.getPath().getParent().getName() for s in found or []]
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
+def _batch_dir(root: str, batch_id: int | str) -> str:
     return os.path.join(root, "log", f"batch_id={batch_id}")
 
 
@@ -31,48 +34,84 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_dir(root, batch_id))
 
 
-def read_log(spark: SparkSession, root: str, schema=WINDOW_RESULTS) -> DataFrame:
-    """All rows written so far, with their ``batch_id`` (from the folder name)."""
-    log = os.path.join(root, "log")
-    body = [f for f in schema.fields if f.name != "batch_id"]
-    full = T.StructType([T.StructField("batch_id", T.LongType()), *body])
-    if not path_exists(spark, log):
+def finished_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the batches that a log holds whole."""
+    return sorted(int(name.split("=")[1]) for name in _finished(spark, _batch_dir(root, "*")))
+
+
+def read_log(spark: SparkSession, root: str, schema: T.StructType = WINDOW_RESULTS) -> DataFrame:
+    """All rows written so far: ``batch_id``, from the folder names, and the other columns of
+    ``schema``."""
+    full = T.StructType([T.StructField("batch_id", T.LongType()), *[f for f in schema if f.name != "batch_id"]])
+    if not finished_batches(spark, root):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", log).parquet(log).select(*[f.name for f in schema.fields])
+    return spark.read.schema(full).parquet(os.path.join(root, "log")).select(*full.names)
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write ``df`` as a version of the table under ``root``. Readers see it once it is whole."""
+    df.write.parquet(os.path.join(root, f"version={version}-{uuid.uuid4().hex[:8]}"))
+
+
+def newest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """Number and folder of the newest finished version, or None."""
+    names = _finished(spark, os.path.join(root, "version=*"))
+    found = [(int(n.split("=")[1].split("-")[0]), os.path.join(root, n)) for n in names]
+    return max(found, default=None)
+
+
+def replace_table(df: DataFrame, root: str) -> DataFrame:
+    """Replace the table under ``root`` by ``df`` in one step and read it back. ``df`` may read
+    the version that it replaces."""
+    spark = df.sparkSession
+    newest = newest_version(spark, root)
+    write_version(df, root, newest[0] + 1 if newest else 0)
+    return spark.read.schema(df.schema).parquet(newest_version(spark, root)[1])
 
 
 def result_version() -> list:
+    """A window row's rank among rows of the same key: later window, later batch, longer content."""
     return [F.col("window_end"), F.col("batch_id"), F.size("content")]
 
 
 class UpsertSink:
-    """Result table keyed by ``hash``: a later window replaces the whole earlier row.
+    """Result table with one row per key: a later window replaces the whole earlier row.
 
     Use as ``writeStream.foreachBatch(UpsertSink(path))``. Each batch is reduced to one row
     per key first, since one batch can close several windows of one key.
     """
 
-    def __init__(self, root: str, enrich=None):
-        self.root = root
-        self.enrich = enrich
+    def __init__(self, root: str, keys: Sequence[str] = ("hash",)):
+        self.root, self.keys = root, list(keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch if self.enrich is None else self.enrich(batch)
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        latest = latest_per_key(rows, ["hash"], result_version())
-        write_batch(latest.select(*[f.name for f in WINDOW_RESULTS.fields if f.name != "batch_id"]), self.root, batch_id)
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        latest = latest_per_key(rows, self.keys, result_version())
+        write_batch(latest.select(*[c for c in WINDOW_RESULTS.names if c != "batch_id"]), self.root, batch_id)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return upserted_table(spark, self.root)
+        """Each key's latest row: the result columns, and key columns that are not among them."""
+        extra = [k for k in self.keys if k not in RESULT_COLUMNS]
+        return latest_per_key(self._rows(spark), self.keys, result_version()).select(*RESULT_COLUMNS, *extra)
 
+    def compact(self, spark: SparkSession) -> None:
+        """Resolve the batches so far into one row per key, so that reading starts from there."""
+        done = finished_batches(spark, self.root)
+        if done:
+            write_version(latest_per_key(self._rows(spark), self.keys, result_version()), self.root, done[-1])
 
-def upserted_table(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed view of an upsert log: each hash's latest row, result columns only."""
-    log = read_log(spark, root)
-    compacted = os.path.join(root, "compacted")
-    if path_exists(spark, compacted):
-        log = log.unionByName(spark.read.schema(WINDOW_RESULTS).parquet(compacted))
-    return latest_per_key(log, ["hash"], result_version()).select(*RESULT_COLUMNS)
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        return compacted_log(spark, self.root, WINDOW_RESULTS)
+
+
+def compacted_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The newest compacted version of a log, whose number is the last batch in it, and all later
+    batches."""
+    log = read_log(spark, root, schema)
+    newest = newest_version(spark, root)
+    if newest is None:
+        return log
+    return log.filter(F.col("batch_id") > newest[0]).unionByName(spark.read.schema(log.schema).parquet(newest[1]))
 
 
 class AppendSink:
@@ -84,8 +123,13 @@ class AppendSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.drop("batch_id"), self.root, batch_id)
 
+    def append_batches(self, rows: DataFrame) -> None:
+        """Append the rows of several batches, told apart by their ``batch_id``, in one job."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(os.path.join(self.root, "log")))
+
     def table(self, spark: SparkSession) -> DataFrame:
-        return read_log(spark, self.root)
+        return spark.read.schema(WINDOW_RESULTS).parquet(os.path.join(self.root, "log")).select(*WINDOW_RESULTS.names)
 
 
 def register_result_table(spark: SparkSession, name: str, path: str, recreate: bool = False) -> DataFrame:
@@ -103,13 +147,19 @@ def register_result_table(spark: SparkSession, name: str, path: str, recreate: b
     return spark.table(name)
 
 
-def export_by_day(rows: DataFrame, path: str) -> None:
-    """Write result rows into one folder per ``day``, replacing only the days present."""
+def export_by_day(rows: DataFrame, path: str) -> DataFrame:
+    """Write result rows into one folder per ``day``, replacing only the days present, and read
+    the folders back."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def land_lines(lines: DataFrame, path: str) -> None:
-    """Land received lines partitioned by collector and UTC day, replacing only those present."""
-    (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("collector", "day").parquet(path))
+def land_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Land received lines in one folder per collector and UTC day, replacing only those present,
+    and read them back. The files keep both columns too: folder names cannot tell an empty
+    collector from none."""
+    (lines.withColumns({"of_collector": F.col("collector"), "of_day": F.col("day")})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("of_collector", "of_day").parquet(path))
+    return lines.sparkSession.read.schema(lines.schema).parquet(path).select(*lines.columns)

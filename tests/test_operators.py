@@ -1,5 +1,6 @@
 """Operators against brute-force versions on small made-up inputs."""
 
+import collections
 import itertools
 
 import numpy as np
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from quillstream.operators.graph import pagerank
 from quillstream.operators.similarity import connected_components, shingles, similar_pairs
-from quillstream.operators.sketches import misra_gries_top
 from quillstream.operators.windows import latest_per_key, merge_partials
+from quillstream.streaming.hot_keys import HotKeySummary, heavy_keys
 
 TEXTS = [
     "a b c d e f g h i j", "a b c d e f g h i j k", "a b c d e f g h i x",
@@ -73,21 +74,20 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[x] - r[idx[x]]) < 1e-8
 
 
-def test_misra_gries_bounds(spark):
+def test_hot_key_sketch_bounds_over_batches(spark, tmp_path):
     rng = np.random.default_rng(3)
     items = [f"k{int(x)}" for x in rng.zipf(1.3, 20_000) if x < 5000]
-    df = spark.createDataFrame([(x,) for x in items], "tag string").repartition(4)
-    k = 50
-    est = {r["tag"]: r["count"] for r in misra_gries_top(df, "tag", k).collect()}
-    true = {}
-    for x in items:
-        true[x] = true.get(x, 0) + 1
-    bound = len(items) / (k + 1)
-    assert len(est) <= k
-    for key, c in true.items():
-        assert c - bound - 1e-9 <= est.get(key, 0) <= c
-        if c > bound:
-            assert key in est
+    summary = HotKeySummary(str(tmp_path), items=50)
+    for batch in range(4):
+        part = spark.createDataFrame([(x,) for x in items[batch::4]], "tweet_hash string").repartition(4)
+        summary(part, batch)
+        summary(part, batch)  # replayed
+    true = collections.Counter(items)
+    assert summary.latest(spark).first()["n"] == len(items)
+    est = {r["tweet_hash"]: r["records"] for r in heavy_keys(summary.latest(spark), 0.08).collect()}
+    bound = 3.5 * len(items) / 50
+    assert all(abs(est[key] - true[key]) <= bound for key in est)
+    assert {key for key, c in true.items() if c >= 0.08 * len(items) + bound} <= set(est)
 
 
 def test_latest_per_key_and_merge_partials(spark):

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from quillstream.plans.aggregate import aggregate_events
 from quillstream.functions.events import valid_events
-from quillstream.schemas import STAT_SNAPSHOTS, TOPIC_RECORDS
+from quillstream.schemas import COUNTER_COLUMNS, STAT_SNAPSHOTS, TOPIC_RECORDS
 from quillstream.sources.streams import line_files_stream, topic_files_stream
 from quillstream.streaming import jobs
-from quillstream.streaming.sinks import AppendSink, upserted_table, write_batch, read_log
+from quillstream.streaming.sinks import AppendSink, UpsertSink, read_log
+from quillstream.streaming.window_log import closed_windows, compact, late_records, rejects_table, result_table
 
 T0 = dt.datetime(2024, 3, 4, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -60,7 +61,7 @@ def test_window_edges_and_latest_window(spark):
     _write_files(spark, os.path.join(root, "topic"), [[("A", 1), ("B", 5), ("A", 19.999999)], [("A", 20), ("B", 25)], [("B", 45)]])
     snaps = _snapshots(spark, root)
     _run(spark, os.path.join(root, "topic", "part-*"), snaps, os.path.join(root, "result"), os.path.join(root, "ckpt"))
-    got = upserted_table(spark, os.path.join(root, "result"))
+    got = result_table(spark, os.path.join(root, "result"))
     rows = {r["hash"]: r for r in got.collect()}
     assert set(rows) == {"A", "B"}
     assert list(rows["A"]["content"]) == ["text A"]
@@ -80,8 +81,8 @@ def test_restart_equals_uninterrupted_run_and_batch(spark):
     # the same input in two runs on one checkpoint: first two files, then the rest
     _run(spark, os.path.join(root, "topic", "part-00[01]"), snaps, os.path.join(root, "r2"), os.path.join(root, "c2"))
     _run(spark, os.path.join(root, "topic", "part-*"), snaps, os.path.join(root, "r2"), os.path.join(root, "c2"))
-    one = _as_dict(upserted_table(spark, os.path.join(root, "r1")))
-    two = _as_dict(upserted_table(spark, os.path.join(root, "r2")))
+    one = _as_dict(result_table(spark, os.path.join(root, "r1")))
+    two = _as_dict(result_table(spark, os.path.join(root, "r2")))
     assert one == two
     topic = spark.read.schema(TOPIC_RECORDS).parquet(os.path.join(root, "topic", "part-*"))
     batch = aggregate_events(valid_events(topic), spark.read.schema(STAT_SNAPSHOTS).parquet(snaps))
@@ -127,3 +128,79 @@ def test_collect_then_aggregate_equals_batch(spark, small_dir):
     streamed = collect_then_aggregate(spark, table_path(small_dir, "raw_lines"),
                                       table_path(small_dir, "stat_snapshots"), root)
     assert normalise(streamed.collect()) == normalise(collect_and_aggregate(spark, small_dir).collect())
+
+
+def test_records_hours_late_join_their_window_after_a_restart(spark):
+    root = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    topic, result, ckpt = (os.path.join(root, x) for x in ("topic", "result", "ckpt"))
+    # made-up keys; "late" gets its second record after one that is two hours ahead
+    _write_files(spark, topic, [[("late", 1), ("A", 2)], [("A", 7200)], [("late", 3)]])
+    bad = [(0, 99, T0, "posts", None, bytearray(b"not json"))]
+    spark.createDataFrame(bad, TOPIC_RECORDS).write.parquet(os.path.join(topic, "part-003"))
+    snaps = _snapshots(spark, root)
+    _run(spark, os.path.join(topic, "part-00[01]"), snaps, result, ckpt)
+    compact(spark, result)
+    _run(spark, os.path.join(topic, "part-*"), snaps, result, ckpt)
+    want = {"late": (("text late", "text late"), "2024-03-04 00:00:01.000000"),
+            "A": (("text A",), "2024-03-04 02:00:00.000000")}
+    assert _as_dict(result_table(spark, result)) == want
+    compact(spark, result)
+    assert _as_dict(result_table(spark, result)) == want
+    assert sum(r["late"] for r in late_records(spark, result).collect()) == 1
+    assert sum(r["late"] for r in late_records(spark, result, "3 hours").collect()) == 0
+    assert [r["reason"] for r in rejects_table(spark, result).collect()] == ["bad_json"]
+
+
+def test_silent_partition_holds_no_window_open(spark):
+    root = tempfile.mkdtemp(prefix="idle-", dir="/tmp")
+    topic = os.path.join(root, "topic")
+    # partition 1 brings one record and then falls silent
+    rows = [(1, *_record(0, "quiet", 1)[1:])] + [_record(k, f"k{k}", 30 * k) for k in range(1, 5)]
+    spark.createDataFrame(rows, TOPIC_RECORDS).write.parquet(topic)
+    _run(spark, topic, _snapshots(spark, root), os.path.join(root, "result"), os.path.join(root, "ckpt"))
+    closed = closed_windows(spark, os.path.join(root, "result")).collect()
+    assert {r["hash"] for r in closed} == {"quiet", "k1", "k2", "k3"}
+
+
+def test_line_delivered_again_after_any_delay_is_published_once(spark):
+    root = tempfile.mkdtemp(prefix="once-", dir="/tmp")
+    lines, topic, ckpt = (os.path.join(root, x) for x in ("lines", "topic", "ckpt"))
+    schema = "seq long, ingest_ts timestamp, collector string, line string"
+    days = [[(1, T0, "b", "one"), (1, T0, "a", "one again"), (2, T0, "a", "two")],
+            [(1, T0 + dt.timedelta(days=9), "a", "one"), (3, T0, "a", "three")]]
+    for k, day in enumerate(days):
+        spark.createDataFrame(day, schema).write.parquet(os.path.join(lines, f"part-{k}"))
+        jobs.start_collect_once(line_files_stream(spark, os.path.join(lines, "part-*")), topic, ckpt).awaitTermination()
+    got = valid_events(read_log(spark, topic, TOPIC_RECORDS)).select("offset", "tweet").collect()
+    assert sorted(map(tuple, got)) == [(1, "one again"), (2, "two"), (3, "three")]
+
+
+def test_text_lines_are_collected_as_they_stand(spark, tmp_path):
+    from quillstream.plans.streams import collect_text
+    from quillstream.sources.streams import line_text_stream
+
+    (tmp_path / "text").mkdir()
+    # made-up lines: a blank one, a repeat and a lone carriage return
+    (tmp_path / "text" / "a.txt").write_bytes("héllo #x\n\nsame\nsame\na\rb\n".encode())
+    got = collect_text(spark, str(tmp_path / "text"), str(tmp_path / "run")).collect()
+    assert sorted(r["tweet"] for r in got) == sorted(["héllo x", "", "same", "same", "a\rb"])
+    assert all(json.loads(bytes(r["value"]))["event_time"] == r["event_time"] for r in got)
+    (tmp_path / "text" / "b.txt").write_text("later\n")
+    assert collect_text(spark, str(tmp_path / "text"), str(tmp_path / "run")).count() == 6
+    assert jobs.topic_rows(line_text_stream(spark, str(tmp_path / "text"))).columns == TOPIC_RECORDS.names
+
+
+def test_composite_key_keeps_each_window(spark, tmp_path):
+    at = dt.datetime(2024, 3, 4)
+    schema = "hash string, content array<string>, timestamp string, window_end timestamp, " + ", ".join(
+        f"{c} long" for c in COUNTER_COLUMNS)
+    batch = lambda end, text: spark.createDataFrame([("h", [text], "t", end, *[None] * 8)], schema)
+    by_window, by_hash = UpsertSink(str(tmp_path / "w"), ["hash", "window_end"]), UpsertSink(str(tmp_path / "h"))
+    for sink in (by_window, by_hash):
+        sink(batch(at, "old"), 0)
+        sink.compact(spark)
+        sink(batch(at + dt.timedelta(minutes=1), "new"), 1)
+        sink(batch(at, "corrected"), 2)
+        sink.compact(spark)
+    assert sorted(r["content"][0] for r in by_window.table(spark).collect()) == ["corrected", "new"]
+    assert [r["content"][0] for r in by_hash.table(spark).collect()] == ["new"]
