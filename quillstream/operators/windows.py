@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillstream.functions.timefmt import floor_to, MICROS_PER_HOUR
+from quillstream.functions.timefmt import floor_to
 
 WINDOW = "20 seconds"
 
@@ -94,46 +94,38 @@ def merge_partials(rows: DataFrame, keys: Sequence[str] = ("hash", "window_end")
 
 
 def sliding_counts(events: DataFrame, key: str, ts: str, length: str, slide: str) -> DataFrame:
-    """Records per key in every sliding window [s, s + length) holding at least one."""
+    """Records per key in every sliding window [s, s + length) holding at least one. ``length`` is a
+    multiple of ``slide``: records are counted per slide once, and the counts are then added up."""
+    steps = events.groupBy(F.col(key), F.window(ts, slide).alias("w")).agg(F.count(F.lit(1)).alias("n")) \
+        .select(key, F.col("w.start").alias("_step"), "n")
     return (
-        events.groupBy(F.col(key), F.window(ts, length, slide).alias("w"))
-        .agg(F.count(F.lit(1)).alias("records"))
+        steps.groupBy(F.col(key), F.window("_step", length, slide).alias("w"))
+        .agg(F.sum("n").alias("records"))
         .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
     )
 
 
 def sessions(events: DataFrame, key: str, ts: str, gap_seconds: float,
-             order: Sequence[str] = (), text: str | None = None,
-             chunk_micros: int = MICROS_PER_HOUR) -> DataFrame:
+             order: Sequence[str] = (), text: str | None = None) -> DataFrame:
     """Split each key's events into bursts: a new one starts when the gap to the previous
     event exceeds ``gap_seconds`` (a gap of exactly that continues the burst).
 
-    Skew-safe two-level plan: bursts are first found inside (key, time chunk) slices, so a
-    hot key's events spread over many tasks; the per-chunk pieces (few per key and chunk)
-    are then chained across chunk borders. Returns ``key, burst_start, last_event,
-    records`` and ``first_text`` when ``text`` is given.
+    Events in one time cell as long as the gap always share a burst, so each (key, cell) is first
+    reduced to one row. Only these rows are put in order, however many events a hot key has.
+    Returns ``key, burst_start, last_event, records`` and ``first_text`` when ``text`` is given.
     """
     gap = int(round(gap_seconds * 1_000_000))
     us = F.unix_micros(F.col(ts))
-    staged = events.select(
-        F.col(key), us.alias("_us"), floor_to(F.col(ts), chunk_micros).alias("_chunk"),
-        F.struct(us.alias("t"), *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                 (F.col(text) if text else F.lit(None).cast("string")).alias("x")).alias("_first"),
-    )
-    w1 = Window.partitionBy(key, "_chunk").orderBy("_us")
-    starts = F.when((F.col("_us") - F.lag("_us").over(w1)) <= gap, 0).otherwise(1)
-    pieces = (
-        staged.withColumn("_piece", F.sum(starts).over(w1.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(key, "_chunk", "_piece")
-        .agg(F.min("_us").alias("s"), F.max("_us").alias("e"), F.count(F.lit(1)).alias("n"),
-             F.min("_first").alias("f"))
-    )
-    w2 = Window.partitionBy(key).orderBy("s", "e")
-    prev_end = F.max("e").over(w2.rowsBetween(Window.unboundedPreceding, -1))
-    new_burst = F.when((F.col("s") - prev_end) <= gap, 0).otherwise(1)
+    first = F.struct(us.alias("t"), *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+                     (F.col(text) if text else F.lit(None).cast("string")).alias("x"))
+    cells = events.groupBy(F.col(key), floor_to(F.col(ts), max(gap, 1)).alias("_cell")).agg(
+        F.min(us).alias("s"), F.max(us).alias("e"), F.count(F.lit(1)).alias("n"), F.min(first).alias("f"))
+    in_order = Window.partitionBy(key).orderBy("s")
+    starts = F.when((F.col("s") - F.lag("e").over(in_order)) <= gap, 0).otherwise(1)
     bursts = (
-        pieces.withColumn("_b", F.sum(new_burst).over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(key, "_b")
+        cells.withColumn("_new", starts)
+        .withColumn("_burst", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(key, "_burst")
         .agg(F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("records"), F.min("f").alias("f"))
     )
     return bursts.select(

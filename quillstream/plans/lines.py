@@ -9,6 +9,7 @@ from quillstream.functions.text import (
 from quillstream.functions.timefmt import seconds_between, utc_date, utc_hour
 from quillstream.operators.dedupe import first_delivery
 from quillstream.operators.ordering import max_of_earlier
+from quillstream.operators.windows import sliding_counts
 from quillstream.sources.tables import raw_lines
 
 
@@ -193,8 +194,8 @@ def sliding_hashtag_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag volume in ten-minute windows sliding every minute, with growth against the
     window starting ten minutes earlier."""
     tagged = _tagged(spark, tables_dir)
-    counts = tagged.groupBy("tag", F.window("ingest_ts", "10 minutes", "1 minute").alias("w")).agg(
-        F.count(F.lit(1)).alias("lines")).select("tag", F.col("w.start").alias("window_start"), "lines")
+    counts = sliding_counts(tagged, "tag", "ingest_ts", "10 minutes", "1 minute").select(
+        "tag", "window_start", F.col("records").alias("lines"))
     prior = counts.select("tag", (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_start"),
                           F.col("lines").alias("_prior"))
     joined = counts.join(prior, ["tag", "window_start"], "left")

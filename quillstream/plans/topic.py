@@ -119,8 +119,9 @@ def _window_counts(v: DataFrame) -> DataFrame:
 def hot_key_report(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Keys carrying at least ``min_share`` of valid records, with their window spread."""
     per_window = _window_counts(_valid(spark, tables_dir))
-    per_key = per_window.groupBy("tweet_hash").agg(
-        F.sum("n").alias("records"), F.count(F.lit(1)).alias("windows"), F.max("n").alias("max_window"))
+    # Written once, since both the total and the report read it.
+    per_key = saved(per_window.groupBy("tweet_hash").agg(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("windows"), F.max("n").alias("max_window")), "key-counts")
     total = per_key.agg(F.sum("records")).first()[0] or 0
     share = F.col("records") / F.lit(float(total)) if total else F.lit(None).cast("double")
     return per_key.withColumn("share", share).filter(F.col("share") >= min_share) \
