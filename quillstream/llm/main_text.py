@@ -38,19 +38,27 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that pages often leave open; the next block ends them.
 _OPEN_ENDED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+#: Their names tell how a page is laid out (``has-sidebar``, ``comments-open``), not what they are.
+_WHOLE = {"html", "body", "main"}
 
 
 def blocks(html: str | None) -> tuple[list[str], bool]:
-    """The page's blocks of text, white space collapsed, and whether they are a marked article."""
-    inside, around, line = [], [], []
-    stack: list[tuple[str, bool, bool]] = []  # element, part of an article, not text
-    article = hidden = False
+    """The page's blocks of text, white space collapsed, and whether they are a marked article.
+
+    An element whose names mark it as no text is skipped, unless it holds the first ``main`` or
+    ``article``. If there is more text outside an article found in such an element, all of it stays.
+    """
+    found: list[tuple[str, bool, tuple[int, ...]]] = []  # text, part of an article, named parts around it
+    line: list[str] = []
+    stack: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # element, part of an article, not text, named parts
+    article, hidden, named = outside = (False, False, ())
+    first, holders = set(), set()
 
     def end_block():
         text = " ".join(unescape("".join(line)).split())
         line.clear()
         if text:
-            (inside if article else around).append(text)
+            found.append((text, article, named))
 
     at = 0
     html = html or ""
@@ -73,15 +81,27 @@ def blocks(html: str | None) -> tuple[list[str], bool]:
             if name in _OPEN_ENDED and stack and stack[-1][0] in _OPEN_ENDED:
                 stack.pop()
             names = {w for x in _NAMES.findall(tag[4]) for w in re.split(r"[^a-z]+", x.lower())}
-            outer_article, outer_hidden = stack[-1][1:] if stack else (False, False)
+            outer_article, outer_hidden, parts = stack[-1][1:] if stack else outside
             # An article's own header holds its title.
-            part = name in _ELEMENTS and not (name == "header" and outer_article) or bool(names & _CLASSES)
-            stack.append((name, outer_article or name in ("article", "main"), outer_hidden or part))
-        article, hidden = stack[-1][1:] if stack else (False, False)
+            part = outer_hidden or name in _ELEMENTS and not (name == "header" and outer_article)
+            # An article within another is a comment or the like, and its names say so.
+            whole = name in _WHOLE or name == "article" and all(x[0] != "article" for x in stack)
+            if names & _CLASSES and not whole:
+                parts += (tag.start(),)
+            if name in ("main", "article") and name not in first and not part and (outer_article or "main" not in first):
+                first.add(name)
+                holders.update(parts)
+            stack.append((name, outer_article or name in ("article", "main"), part, parts))
+        article, hidden, named = stack[-1][1:] if stack else outside
     if not hidden:
         line.append(html[at:])
     end_block()
-    return (inside, True) if inside else (around, False)
+    shown = [x for x in found if holders.issuperset(x[2])]
+    inside = [text for text, marked, _ in shown if marked]
+    sure = any(marked and not parts for _, marked, parts in shown)
+    if inside and (sure or 2 * sum(map(len, inside)) >= sum(len(text) for text, _, _ in shown)):
+        return inside, True
+    return [text for text, _, _ in shown], False
 
 
 def repeated_tokens(tokens: np.ndarray, page: np.ndarray, run: int, pages: int) -> np.ndarray:

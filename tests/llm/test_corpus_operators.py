@@ -138,6 +138,18 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert got == {1: "A & b one two", 2: "", 3: "x < y"} | {10 + k: " ".join(words(k, 20)) for k in range(4)}
 
 
+def test_names_of_the_layout_do_not_hide_the_article():
+    post = '<article class="post category-notice"><p>text</p><div class="comments"><article>hi</article></div></article>'
+    side = '<div id="sidebar">menu</div>'
+    for page in (f'<html class="cookie"><body class="has-sidebar comments-open">{post}{side}', f'<main class="no-sidebar">{post}{side}</main>',
+                 f'<div class="has-sidebar">{post}{side}</div>', f'<main><div class="with-sidebar">{post}</div>{side}</main>'):
+        assert main_text.blocks(page) == (["text"], True)
+    assert main_text.blocks('<body class="no-sidebar"><p>text') == (["text"], False)
+    assert main_text.blocks('<main>text</main><div class="related"><article>other</article></div>') == (["text"], True)
+    teaser = '<p>a long text without a mark</p><div class="related"><article>other</article></div>'
+    assert main_text.blocks(teaser) == (["a long text without a mark", "other"], False)
+
+
 def test_pieces_equal_the_library_and_come_back(spark, odd, empty):
     import sentencepiece
 
