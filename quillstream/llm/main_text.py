@@ -129,15 +129,13 @@ def repeated_tokens(tokens: np.ndarray, page: np.ndarray, run: int, pages: int)
 
 
 def _unique_runs(rows: pd.DataFrame, run: int, pages: int) -> pd.DataFrame:
-    """The pages of one host without their boilerplate. Equal pages count as one page."""
-    texts = rows["text"].drop_duplicates()
-    words = [x.split(" ") for x in texts]
+    """The different pages of one host without their boilerplate."""
+    words = [x.split(" ") for x in rows["text"]]
     page = np.repeat(np.arange(len(words)), [len(x) for x in words])
     numbers = pd.factorize(np.array([w for x in words for w in x], object))[0]
     repeated = repeated_tokens(numbers, page, run, pages)
     cut = np.split(~repeated, np.cumsum([len(x) for x in words])[:-1])
-    unique = {text: " ".join(w for w, stays in zip(x, keep) if stays) for text, x, keep in zip(texts, words, cut)}
-    return rows.assign(text=rows["text"].map(unique))[["page_id", "url", "text"]]
+    return rows[["host", "key"]].assign(text=[" ".join(w for w, stays in zip(x, keep) if stays) for x, keep in zip(words, cut)])
 
 
 def extract_main_text(pages: DataFrame, run: int = 12, min_pages: int = 3, group_pages: int = 2000,
@@ -168,9 +166,12 @@ def extract_main_text(pages: DataFrame, run: int = 12, min_pages: int = 3, group
 
     read = saved(pages.select(F.col(id_col).cast("long"), F.col(url_col), F.col(html_col))
                  .mapInArrow(parse, "page_id long, url string, host string, text string, known boolean"), "page-text")
-    unmarked = read.filter("not known")
-    groups = saved(unmarked.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups")), "hosts")
-    unique = unmarked.join(groups, "host") \
+    unmarked = read.filter("not known").withColumn("key", F.sha2("text", 256))
+    # Copies of a page are cleaned once, and get their text back by its key.
+    different = saved(unmarked.groupBy("host", "key").agg(F.first("text").alias("text")), "different-pages")
+    groups = saved(different.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups")), "hosts")
+    unique = different.join(groups, "host") \
         .groupBy("host", F.pmod(F.xxhash64("text"), F.col("groups")).alias("part")) \
-        .applyInPandas(lambda rows: _unique_runs(rows, run, min_pages), "page_id long, url string, text string")
-    return read.filter("known").select("page_id", "url", "text").unionByName(unique)
+        .applyInPandas(lambda rows: _unique_runs(rows, run, min_pages), "host string, key string, text string")
+    copies = unmarked.select("page_id", "url", "host", "key").join(unique, ["host", "key"]).select("page_id", "url", "text")
+    return read.filter("known").select("page_id", "url", "text").unionByName(copies)

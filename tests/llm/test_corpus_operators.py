@@ -138,6 +138,15 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert got == {1: "A & b one two", 2: "", 3: "x < y"} | {10 + k: " ".join(words(k, 20)) for k in range(4)}
 
 
+def test_copies_of_a_page_count_once(spark):
+    menu = "home about us contact all the things that are here now and then"
+    pages = spark.range(8000).select(
+        F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"),
+        F.concat(F.lit(f"<div>{menu}</div><p>"), F.greatest(F.col("id") - 7992, F.lit(0)).cast("string")).alias("html"))
+    got = main_text.extract_main_text(pages).groupBy("text").count().collect()
+    assert {r["text"]: r["count"] for r in got} == {"0": 7993} | {str(k): 1 for k in range(1, 8)}
+
+
 def test_names_of_the_layout_do_not_hide_the_article():
     post = '<article class="post category-notice"><p>text</p><div class="comments"><article>hi</article></div></article>'
     side = '<div id="sidebar">menu</div>'
