@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,32 @@ def test_packing_places_every_piece_once(odd, empty):
     assert packing.pack_documents(empty, path, 0).count() == 0
 
 
+def test_packing_merges_counts_as_it_would_merge_items():
+    pick = random.Random(8)
+    nodes = pd.DataFrame([(k % 5, pick.randint(1, 63), pick.randint(1, 40)) for k in range(150)], columns=["node", "held", "n"]) \
+        .groupby(["node", "held"], as_index=False).n.sum()
+    plan = packing.merge_counts(nodes, 64, 5)
+    items = [(r.node, r.held, k) for r in nodes.itertuples() for k in range(r.n)]
+    placed = []
+    for node, held, nth in items:
+        (r,) = plan[(plan.from_node == node) & (plan.from_held == held) & (plan.begin <= nth) & (nth < plan.end)].itertuples()
+        step, within = divmod(nth + r.shift, r.each)
+        placed.append((r.first_bin + step, r.at + within * held, held, r.fill, r.first_nth + step))
+    rows = pd.DataFrame(sorted(placed), columns=["bin", "at", "held", "fill", "nth"])
+    assert (rows.groupby("bin").held.cumsum() - rows.held == rows["at"]).all()
+    assert (rows.groupby("bin").held.transform("sum") == rows.fill).all() and rows.fill.max() <= 64
+    bins = rows.drop_duplicates("bin")
+    assert all(sorted(x) == list(range(len(x))) for _, x in bins.groupby("fill")["nth"])
+    assert len(bins) == plan.opened.sum() == packing.best_fit(np.array([held for _, held, _ in items]), 64)[0].max() + 1
+
+
+def test_packing_merges_few_rows_where_nothing_fits():
+    # Any number of sequences that fit no other one is merged as a few counts.
+    nodes = pd.DataFrame([(node, held, 10**9) for node in range(8) for held in (1100, 1500, 2000)], columns=["node", "held", "n"])
+    plan = packing.merge_counts(nodes, 2048, 8)
+    assert len(plan) == 24 and plan.opened.sum() == 24 * 10**9
+
+
 def test_exact_copies_over_two_batches(spark, odd, empty):
     rows = exact_dedup.assign_copies(odd, "test_digests").collect()
     assert len(rows) == odd.count()
