@@ -1,10 +1,10 @@
-"""Main text of web pages, with a host's repeated passages found by suffix sorting.
+"""Main text of web pages, without the passages that a host repeats.
 
 A page is read as blocks of text. Menus, headers, footers, forms and the like are known by
 their elements and class names and go. Where a page marks its article, the article's blocks are
 the text: passages of an article stay even if other pages of the host quote them. On pages that
-mark none, the token streams of a host's pages are joined and their suffixes sorted; tokens in
-long runs that occur on several different pages are boilerplate, and the unique runs stay.
+mark none, every run of some words is counted by the different pages of the host that hold it;
+words in runs that several pages hold are boilerplate, and the others stay.
 """
 
 import re
@@ -104,47 +104,77 @@ def blocks(html: str | None) -> tuple[list[str], bool]:
     return [text for text, _, _ in shown], False
 
 
-def repeated_tokens(tokens: np.ndarray, page: np.ndarray, run: int, pages: int) -> np.ndarray:
-    """Marks the tokens that lie in a run of ``run`` tokens found on at least ``pages`` pages.
+def run_hashes(words: list[str], run: int) -> np.ndarray:
+    """A hash of each run of ``run`` words, in order; the same in every process."""
+    each, n = pd.util.hash_array(np.array(words, object)), max(0, len(words) - run + 1)
+    hashes = np.zeros(n, np.uint64)
+    for k in range(run):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + each[k:k + n]
+    return hashes.view(np.int64)
 
-    ``tokens`` are numbers; ``page`` is ascending. Suffixes are ranked by their first 1, 2, 4 and
-    so on tokens, each time from the ranks before, until ``run`` tokens are compared.
-    """
-    n, length, rank = len(tokens), 1, np.unique(tokens, return_inverse=True)[1].astype(np.int64)
-    while length < run:
-        step = min(length, run - length)
-        after = np.full(n, -1, np.int64)
-        after[:max(0, n - step)] = rank[step:]
-        rank = np.unique(rank * (n + 2) + after + 1, return_inverse=True)[1].astype(np.int64)
-        length += step
-    whole = np.zeros(n, bool)
-    whole[:max(0, n - run + 1)] = page[run - 1:] == page[:max(0, n - run + 1)]
-    pairs = np.unique(np.c_[rank[whole], page[whole]], axis=0)
-    common = np.bincount(pairs[:, 0], minlength=n + 1)[rank] >= pages
-    ends = np.zeros(n + 1, np.int64)
-    starts = np.flatnonzero(whole & common)
-    np.add.at(ends, starts, 1)
-    np.add.at(ends, np.minimum(starts + run, n), -1)
-    return np.cumsum(ends[:n]) > 0
-
-
-def _unique_runs(rows: pd.DataFrame, run: int, pages: int) -> pd.DataFrame:
-    """The different pages of one host without their boilerplate."""
-    words = [x.split(" ") for x in rows["text"]]
-    page = np.repeat(np.arange(len(words)), [len(x) for x in words])
-    numbers = pd.factorize(np.array([w for x in words for w in x], object))[0]
-    repeated = repeated_tokens(numbers, page, run, pages)
-    cut = np.split(~repeated, np.cumsum([len(x) for x in words])[:-1])
-    return rows[["host", "key"]].assign(text=[" ".join(w for w, stays in zip(x, keep) if stays) for x, keep in zip(words, cut)])
-
-
-def extract_main_text(pages: DataFrame, run: int = 12, min_pages: int = 3, group_pages: int = 2000,
+
+def without_runs(text: str, repeated: np.ndarray, run: int) -> str:
+    """``text`` without the words that lie in a run whose hash is in ``repeated``."""
+    words = text.split(" ")
+    starts = np.flatnonzero(np.isin(run_hashes(words, run), repeated))
+    ends = np.zeros(len(words) + 1, np.int64)
+    ends[starts] += 1
+    ends[starts + run] -= 1
+    return " ".join(w for w, within in zip(words, np.cumsum(ends).tolist()) if not within)
+
+
+#: Hashes in a batch of runs, unless one page has more.
+_BATCH = 500_000
+
+
+def _without_repeated(unmarked: DataFrame, run: int, min_pages: int) -> DataFrame:
+    """``page_id, url, text`` of ``unmarked`` without the runs on ``min_pages`` pages of a host.
+    Equal pages count as one page."""
+    def list_runs(batches: Iterator[pa.RecordBatch]):
+        def batch_of(rows):
+            pages, hosts, runs = zip(*rows)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(pages, pa.int64()), pa.array(hosts, pa.string()), pa.array(runs, pa.list_(pa.int64()))],
+                ["page", "host", "runs"])
+
+        rows, size = [], 0
+        for batch in batches:
+            for page, host, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                rows.append((page, host, np.unique(run_hashes(text.as_py().split(" "), run))))
+                size += len(rows[-1][2])
+                if size >= _BATCH:
+                    yield batch_of(rows)
+                    rows, size = [], 0
+        if rows:
+            yield batch_of(rows)
+
+    def clean(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            texts = [text.as_py() if not repeated.is_valid else without_runs(text.as_py(), repeated.values.to_numpy(), run)
+                     for text, repeated in zip(batch.column(2), batch.column(3))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
+                                             ["host", "key", "text"])
+
+    # Copies of a page are cleaned once, and get their text back by its key.
+    unmarked = unmarked.withColumn("key", F.sha2("text", 256))
+    different = saved(unmarked.groupBy("host", "key").agg(F.first("text").alias("text"))
+                      .withColumn("page", F.monotonically_increasing_id()), "different-pages")
+    runs = different.select("page", "host", "text").mapInArrow(list_runs, "page long, host string, runs array<long>") \
+        .select("page", "host", F.explode("runs").alias("run"))
+    common = saved(runs.groupBy("host", "run").agg(F.count("*").alias("pages")).filter(F.col("pages") >= min_pages)
+                   .select("host", "run"), "repeated-runs")
+    repeated = runs.join(common, ["host", "run"]).groupBy("page").agg(F.collect_list("run").alias("repeated"))
+    cleaned = different.join(repeated, "page", "left").select("host", "key", "text", "repeated") \
+        .mapInArrow(clean, "host string, key string, text string")
+    return unmarked.select("page_id", "url", "host", "key").join(cleaned, ["host", "key"]).select("page_id", "url", "text")
+
+
+def extract_main_text(pages: DataFrame, run: int = 12, min_pages: int = 3,
                       id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id, url, text``, one row per row.
 
     Text counts as boilerplate from ``run`` words on that occur on ``min_pages`` different pages
-    of a host. Hosts with more than ``group_pages`` pages are handled in groups of about so many,
-    picked by hash; what is repeated across a host is repeated in each of them.
+    of a host, however many pages the host has.
 
     Null html counts as empty and gives an empty text. Ids and urls may be null or repeated; pages
     without a url form one host. A table without rows gives none. Other columns are ignored.
@@ -166,12 +196,5 @@ def extract_main_text(pages: DataFrame, run: int = 12, min_pages: int = 3, group
 
     read = saved(pages.select(F.col(id_col).cast("long"), F.col(url_col), F.col(html_col))
                  .mapInArrow(parse, "page_id long, url string, host string, text string, known boolean"), "page-text")
-    unmarked = read.filter("not known").withColumn("key", F.sha2("text", 256))
-    # Copies of a page are cleaned once, and get their text back by its key.
-    different = saved(unmarked.groupBy("host", "key").agg(F.first("text").alias("text")), "different-pages")
-    groups = saved(different.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups")), "hosts")
-    unique = different.join(groups, "host") \
-        .groupBy("host", F.pmod(F.xxhash64("text"), F.col("groups")).alias("part")) \
-        .applyInPandas(lambda rows: _unique_runs(rows, run, min_pages), "host string, key string, text string")
-    copies = unmarked.select("page_id", "url", "host", "key").join(unique, ["host", "key"]).select("page_id", "url", "text")
-    return read.filter("known").select("page_id", "url", "text").unionByName(copies)
+    return read.filter("known").select("page_id", "url", "text") \
+        .unionByName(_without_repeated(read.filter("not known"), run, min_pages))

@@ -174,6 +174,15 @@ def test_copies_of_a_page_count_once(spark):
     assert {r["text"]: r["count"] for r in got} == {"0": 7993} | {str(k): 1 for k in range(1, 8)}
 
 
+def test_few_repeats_on_a_large_host_are_boilerplate(spark):
+    notice = " ".join(words(7, 15))
+    own = F.concat_ws(" ", *[F.concat(F.lit(f"w{k}x"), F.col("id").cast("string")) for k in range(12)])
+    pages = spark.range(9000).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), F.concat(
+        F.lit("<p>"), own, F.when(F.col("id") % 1800 == 0, F.lit(f"<p>{notice}")).otherwise("")).alias("html"))
+    got = main_text.extract_main_text(pages)
+    assert got.count() == 9000 and got.filter(F.size(F.split("text", " ")) != 12).count() == 0
+
+
 def test_names_of_the_layout_do_not_hide_the_article():
     post = '<article class="post category-notice"><p>text</p><div class="comments"><article>hi</article></div></article>'
     side = '<div id="sidebar">menu</div>'
