@@ -37,6 +37,15 @@ def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(compression_params=settings, dict_data=content)
 
 
+#: Bytes compressed at a time. With a dictionary of 64 KiB, they fit the window of 256 KiB.
+PIECE = 131_072
+
+
+def compressed_size(packer: zstandard.ZstdCompressor, data: bytes) -> int:
+    """Size of ``data`` in pieces, so that the dictionary is in reach of all of a long text."""
+    return sum(len(packer.compress(data[k:k + PIECE])) for k in range(0, len(data) or 1, PIECE))
+
+
 @lru_cache(maxsize=4)
 def _languages(model: tuple[tuple[str, bytes], ...]):
     return [(lang, compressor(words), frozenset(words.split())) for lang, words in model]
@@ -71,7 +80,7 @@ def predict(text: str | None, model: tuple[tuple[str, bytes], ...]) -> tuple[str
         return UNDETERMINED, 0.0
     split = words.split() if len(words) < 300 else []
     # A few words compress to whole bytes that often tie; then the words a dictionary holds decide.
-    sizes = sorted((len(packer.compress(words)) - (sum(w in held for w in split) / len(split) if split else 0), lang)
+    sizes = sorted((compressed_size(packer, words) - (sum(w in held for w in split) / len(split) if split else 0), lang)
                    for lang, packer, held in _languages(model))
     if len(sizes) == 1:
         return sizes[0][1], 1.0

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstream.llm.filters import keep_where
-from quillstream.llm.language import compressor
+from quillstream.llm.language import compressed_size, compressor
 
 _REPEATED = re.compile(rb"(\S+)(?: \1(?=\s))+")
 _UPPER = re.compile(rb"(?:[A-Z]|\xc3[\x80-\x9e])+")
@@ -61,7 +61,7 @@ def features(text: str | None, dictionaries: tuple[bytes, ...]) -> list[float]:
     outline = shape(data)
     parts = [outline[k:k + CHUNK] for k in range(0, len(outline), CHUNK)]
     by_good, by_bad = (sum(len(x.compress(p)) for p in parts) for x in (good_shape, bad_shape))
-    whole_good, whole_bad = len(good.compress(data)), len(bad.compress(data))
+    whole_good, whole_bad = compressed_size(good, data), compressed_size(bad, data)
     form = (by_bad - by_good) / max(by_bad, by_good)
     # A text that a dictionary happens to hold a copy of would outweigh everything else.
     words = float(np.clip((whole_bad - whole_good) / max(whole_bad, whole_good), -0.15, 0.15))

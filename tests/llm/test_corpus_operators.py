@@ -221,6 +221,18 @@ def test_languages_held_out(spark, odd, empty):
     assert language.learn_languages(empty.withColumn("lang", F.lit(None).cast("string"))) == ()
 
 
+def test_dictionaries_reach_the_end_of_long_texts():
+    first, second = (" ".join(words(seed, 9000, "abcdefghijklm"))[:60_000] for seed in (21, 22))
+    long = " ".join(dict.fromkeys(words(23, 60_000, "nopqrstuvwxyz")))
+    assert len(long) > 270_000
+    model = (("xx", first.encode()), ("yy", second.encode()))
+    for lang, text, sign in (("xx", first, 1), ("yy", second, -1)):
+        found, score = language.predict(f"{long} {text}", model)
+        assert found == lang and score > 0.5
+        dictionaries = (first.encode(), second.encode(), b"\n" * 8, b"\n" * 8)
+        assert sign * quality.features(f"{long} {text}", dictionaries)[1] > 0.02
+
+
 def test_quality_held_out(spark, odd, empty):
     def good(k):
         return ". ".join(" ".join(words(100 * k + j, 12)).capitalize() for j in range(5)) + "."
