@@ -56,7 +56,8 @@ def scan_licenses(docs: DataFrame, rarest: int = 3, id_col: str = "doc_id", text
     per row: ``doc_id``, ``n_words``, ``phrases`` (an array of ``at``, the number of the first
     word from 0, and ``label`` for every place of a phrase of ``PHRASES``), ``notices`` (an array
     of ``at``, ``label`` and ``share``, the part of the notice's words found, for every notice
-    whose key phrase and at least one of the ``rarest`` words by corpus frequency are in place).
+    whose key phrase is in place). The ``rarest`` words of a key phrase that the corpus holds lead
+    to its notice.
 
     Null texts count as empty and have empty arrays. Ids may be null or repeated; a table without
     rows gives none. Other columns are ignored.
@@ -85,13 +86,15 @@ def scan_licenses(docs: DataFrame, rarest: int = 3, id_col: str = "doc_id", text
 
     phrases = F.array_sort(F.concat(*[places(phrase, label) for phrase, label in PHRASES.items()]))
 
-    # Corpus frequency decides which words of a notice lead to it.
+    # Corpus frequency decides which words of a key phrase lead to its notice. A word that no text
+    # holds leads nowhere.
     holders = rows.select(F.explode(F.array_distinct(F.transform("held", lambda x: x["word"]))).alias("word")) \
         .groupBy("word").agg(F.count("*").alias("holders"))
-    order = Window.partitionBy("label").orderBy(F.coalesce("holders", F.lit(0)), "place")
+    order = Window.partitionBy("label").orderBy(F.when(F.col("needed"), F.col("holders")).asc_nulls_last(), "place")
     notice = Window.partitionBy("label")
     index = saved(postings.join(holders, "word", "left").select(
-        "label", "word", "place", "needed", (F.row_number().over(order) <= rarest).alias("rare"),
+        "label", "word", "place", "needed",
+        (F.col("needed") & F.col("holders").isNotNull() & (F.row_number().over(order) <= rarest)).alias("rare"),
         F.count("*").over(notice).alias("size"), F.sum(F.col("needed").cast("int")).over(notice).alias("key_size")),
         "licence-index")
     votes = rows.select("row", F.explode("held").alias("x")).select("row", "x.*").join(index, "word")

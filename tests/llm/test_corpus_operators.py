@@ -259,3 +259,9 @@ def test_licences_by_phrase_and_notice(spark, odd, empty):
     assert [[n["label"] for n in r["notices"]] for r in rows] == [
         ["mit-notice"], ["mit-notice", "mit-notice"], [], ["gpl-3.0"], ["cc-by-nc-4.0"]]
     assert licenses.scan_licenses(odd).count() == odd.count() and licenses.scan_licenses(empty).count() == 0
+
+
+def test_a_complete_key_phrase_leads_to_its_notice(spark):
+    texts = ["Permission is hereby granted, free of charge.", "Redistribution and use in source and binary forms", "hereby granted"]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id")
+    assert [[n["label"] for n in r["notices"]] for r in rows.collect()] == [["mit-terms"], ["bsd"], []]
