@@ -16,6 +16,8 @@ from quillstream.llm.packing import pack_documents
 from quillstream.llm.pieces import encode_pieces
 from quillstream.llm.quality import learn_quality, score_quality
 from quillstream.llm.token_files import token_file_index, write_token_files
+from quillstream.llm.web_archives import read_archives, write_archives
+from quillstream.llm.whitening import fit_whitening, whiten
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -99,3 +101,21 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 of 100 of their five-word shingles."""
     return near_duplicates(_table(spark, tables_dir, "documents"), percent=85).drop("text_key")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading components of all distinct ones."""
+    embeddings = _table(spark, tables_dir, "embeddings")
+    model = fit_whitening(embeddings, components=4)
+    n, total, error = (model.n, model.total_variance, model.identity_error) if model else (0, 1.0, 0.0)
+    shares = F.array(*[F.lit(float(v) / total) for v in (model.variances if model else ())]).cast("array<double>")
+    return whiten(embeddings, model).select(
+        "vec_id", "component", F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("component") - 1).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all web pages to WARC archives and list the records that the archives hold."""
+    manifest = write_archives(_table(spark, tables_dir, "pages"), work_dir(spark, "archives"))
+    return read_archives(manifest, payloads=False).select(
+        "page_id", F.col("payload_end").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
