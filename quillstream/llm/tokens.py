@@ -5,21 +5,34 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words whose ids a worker keeps. Later words are tokenized each time they occur.
 KEPT_WORDS = 400_000
 #: Texts whose new words are tokenized together, each once.
 GROUP = 4000
 #: A space beside other white space, where a word's ids depend on what stands next to it.
-_UNEVEN = re.compile(r"\s\s|^ | $")
+_UNEVEN = r"[\s\v\x1c-\x1f\x85\p{Z}]{2}|^ | $"
+_LETTER, _MARK = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-/:-@\[-`{-~"
+#: Letters, marks up to a line's end, and what follows.
+_PARTS = re.compile(rf"([{_LETTER}]+)(?=[{_MARK}\n])([{_MARK}]*\n(?=[{_LETTER}]))?(.+)", re.DOTALL)
+
+
+def _parts(word: str) -> list[str]:
+    """``word`` cut where letters end before a mark or a line's end, and where the next line begins.
+    All parts but the first begin with a space, as no word does, to tell them from words."""
+    found = _PARTS.fullmatch(word)
+    return [found[1], *(" " + part for part in found.groups()[1:] if part)] if found else [word]
 
 
 class TextEncoder:
     """Ids of texts by a ``tokenizers`` file, equal to encoding each text as a whole.
 
     Tokenizers that split text into words never join characters across a single space between
-    two words, so a text's ids are those of its first word and of every later word with the
-    space before it. Texts with runs of white space are encoded whole.
+    two words, nor letters with a mark after them. So a text's ids are those of its first word and
+    of the parts of every later word with the space before it. Texts with runs of white space are
+    encoded whole.
     """
 
     def __init__(self, path: str):
@@ -29,9 +42,13 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.ids: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of new words, tokenized together and cut apart at the words' ends."""
+    def _learn(self, parts: list[str]) -> dict[str, bytes]:
+        """Ids of new parts. Words are tokenized together and cut apart at their ends."""
         found = {}
+        inner = [p for p in parts if p[:1] == " "]
+        for part, coded in zip(inner, self.tokenizer.encode_batch_fast([p[1:] for p in inner], add_special_tokens=False)):
+            found[part] = np.array(coded.ids, "<u4").tobytes()
+        words = [p for p in parts if p[:1] != " "]
         for k in range(0, len(words), 2000):
             part = words[k:k + 2000]
             coded = self.tokenizer.encode(" " + " ".join(part), add_special_tokens=False)
@@ -44,44 +61,45 @@ class TextEncoder:
                 at = end
         return found
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _alone(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, each with the space before it."""
+        found = list(map(self.ids.get, words))
+        split = {k: _parts(words[k]) for k, ids in enumerate(found) if ids is None}
+        known = self.ids
+        learned = self._learn(list(set().union(*split.values()).difference(known)))
+        if len(learned) <= KEPT_WORDS - len(known):
+            known.update(learned)
+        for k, parts in split.items():
+            found[k] = b"".join([known[x] if x in known else learned[x] for x in parts])
+        return found
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """One array of unsigned 32-bit ids per text; null counts as empty."""
         out = []
         for k in range(0, len(texts), GROUP):
-            some = [t or "" for t in texts[k:k + GROUP]]
-            split = [None if _UNEVEN.search(t) else t.split(" ") for t in some]
-            new = set().union(*(p[1:] for p in split if p)).difference(self.ids)
-            if new:
-                learned = self._learn(list(new))
-                room = KEPT_WORDS - len(self.ids)
-                if len(learned) <= room:
-                    self.ids.update(learned)
-                    known = self.ids
-                else:
-                    known = _Either(learned, self.ids)
-            else:
-                known = self.ids
-            for text, words in zip(some, split):
-                raw = self._whole(text) if words is None else self._whole(words[0]) + b"".join(
-                    map(known.__getitem__, words[1:]))
-                out.append(np.frombuffer(raw, "<u4"))
+            some = pa.array([t or "" for t in texts[k:k + GROUP]], pa.large_string())
+            uneven = pc.match_substring_regex(some, _UNEVEN)
+            split = pc.split_pattern(pc.if_else(uneven, "", some), " ")
+            words = split.flatten().dictionary_encode()
+            ids = self._words(words.dictionary.to_pylist())
+            # The ids of all words in a row: each word's place in the row of distinct ones, counted on.
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            which = words.indices.to_numpy()
+            n = lengths[which]
+            ends = np.cumsum(n)
+            row = np.frombuffer(b"".join(ids), "<u4")[
+                np.repeat((np.cumsum(lengths) - lengths)[which] - (ends - n), n) + np.arange(n.sum())]
+            first, stop = split.offsets.to_numpy()[:-1], split.offsets.to_numpy()[1:]
+            # No space stands before a text's first word.
+            begin = self._alone(pc.if_else(uneven, some, pc.list_element(split, 0)).to_pylist())
+            out += [np.concatenate([np.frombuffer(head, "<u4"), row[low:high]])
+                    for head, low, high in zip(begin, ends[first], ends[stop - 1])]
         return out
 
 
-class _Either(dict):
-    """Looks a word up among the new ones, then among the kept ones."""
-
-    def __init__(self, new: dict, kept: dict):
-        super().__init__(new)
-        self.kept = kept
-
-    def __missing__(self, word):
-        return self.kept[word]
-
-
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
     """The worker's encoder for a tokenizer file; every node must have the file at ``path``."""
