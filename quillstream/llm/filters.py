@@ -4,14 +4,24 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+#: Bytes of texts that Spark sends to a Python worker at a time.
+BATCH = "8m"
 
-def keep_where(docs: DataFrame, accepts: Callable[[str | None], bool], text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text ``accepts`` accepts, with all their columns as they are."""
-    place = docs.columns.index(text_col)
 
-    def run(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            yield batch.filter(pa.array([accepts(text.as_py()) for text in batch.column(place)], pa.bool_()))
+def with_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after its session is told to send at most ``BATCH`` to Python at a time. Workers and
+    executors hold several copies of a batch, and whole texts fill the usual ones."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH)
+    return docs
+
+
+def keep_where(docs: DataFrame, accepts: Callable[[str | None], bool], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text ``accepts`` accepts, with all their columns as they are. Only
+    the texts go to Python, and only the decisions come back."""
+    def decide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([accepts(text.as_py()) for text in texts], pa.bool_())
 
-    return docs.mapInArrow(run, docs.schema)
+    return with_small_batches(docs).filter(F.arrow_udf(decide, "boolean")(text_col))

@@ -25,7 +25,10 @@ HALF_SURE = 0.02
 def distinct_words(text: str) -> bytes:
     """Each distinct word of the whole text once, in lower case and in order of appearance, so
     that capitals, marks and repetition do not hide the language."""
-    return " ".join(dict.fromkeys(_NOT_LETTERS.split(text.lower()))).strip().encode("utf-8", "replace")
+    words = dict.fromkeys(_NOT_LETTERS.split(text.lower()))
+    if not any(map(str.isalpha, "".join(words))):
+        return b""  # numerals such as ½ are no letters
+    return " ".join(words).strip().encode("utf-8", "replace")
 
 
 def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstream.config import saved
+from quillstream.llm.filters import with_small_batches
 from quillstream.operators.components import connected_components
 
 SKETCH = 32
@@ -170,7 +171,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5,
     join the group of documents with the same shingles but link no others, and all of them are
     kept if the group has no id. A table without rows gives none. Other columns are ignored.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"),
+    docs = with_small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"),
                        F.col(text_col).alias("text"))
     rows = saved(docs.mapInArrow(lambda x: _sketch(x, words), _SKETCHES), "sketches")
     sets = saved(rows.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(

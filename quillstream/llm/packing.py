@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstream.config import saved
+from quillstream.llm.filters import with_small_batches
 from quillstream.llm.tokens import GROUP, text_encoder
 
 _PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, bin long, offset long, held long, nth long"
@@ -161,7 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
     any other; a table without rows gives none. Other columns are ignored.
     """
     done = int(np.ceil(size * (1 - slack)))
-    picked = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    picked = with_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def first(batches):
         parts = list(_pieces(batches, tokenizer, end_id, size))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillstream.config import saved
 from quillstream.llm.filters import keep_where
 from quillstream.llm.language import compressed_size, compressor
 
@@ -82,22 +83,30 @@ def _fit(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return w, means, scales
 
 
-def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
-                  sample_docs: int = 4000, dictionary_bytes: int = 65_536) -> QualityModel | None:
+def learn_quality(docs: DataFrame, labels: DataFrame | None = None, text_col: str = "text", label_col: str = "quality",
+                  id_col: str = "doc_id", sample_docs: int = 4000, dictionary_bytes: int = 65_536,
+                  text_bytes: int = 4096) -> QualityModel | None:
     """Fit the model on about ``sample_docs`` labelled texts of each class, picked by the texts'
-    hash, and up to ``dictionary_bytes`` bytes of each; both bound the model alone.
+    hash, with up to ``dictionary_bytes`` of each text. A dictionary takes up to ``text_bytes`` from
+    each. All three bound the model alone.
 
-    Rows without a label or text teach nothing. Returns None unless both classes occur.
+    Labels are a column of ``docs``, or a table of their own that shares ``id_col``. Rows without
+    a label or text teach nothing. Returns None unless both classes occur.
     """
-    known = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")) \
-        .filter("text is not null and label in (0, 1)").withColumn("key", F.xxhash64("text"))
+    texts = docs.filter(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    key = F.when(F.col(text_col).isNotNull(), F.xxhash64(text_col)).alias("key")
+    if labels is None:
+        keyed = docs.select(key, label_col)
+    else:  # only ids and hashes are joined; of the texts, just the sample's are fetched
+        keyed = docs.select(id_col, key).join(labels.select(id_col, label_col), id_col)
+    known = keyed.select("key", F.col(label_col).cast("int").alias("label")).filter("key is not null and label in (0, 1)")
     sizes = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.approx_count_distinct("key").alias("n")).collect()}
     if len(sizes) < 2:
         return None
     share = F.when(F.col("label") == 1, min(1.0, sample_docs / sizes[1])).otherwise(min(1.0, sample_docs / sizes[0]))
-    picked = known.filter(F.pmod("key", F.lit(1_000_000)) < share * 1_000_000).groupBy("label", "key") \
-        .agg(F.first(F.left("text", F.lit(dictionary_bytes))).alias("text"))
-    rows = picked.orderBy("key").toLocalIterator()
+    picked = saved(known.filter(F.pmod("key", F.lit(1_000_000)) < share * 1_000_000).distinct(), "quality-sample")
+    rows = texts.join(F.broadcast(picked), "key").groupBy("label", "key") \
+        .agg(F.first(F.left("text", F.lit(dictionary_bytes))).alias("text")).orderBy("key").toLocalIterator()
     texts: dict[int, list[str]] = {0: [], 1: []}
     for row in rows:
         texts[row["label"]].append(row["text"])
@@ -107,7 +116,7 @@ def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
         for text in texts[label][::2]:  # the other half calibrates, as texts that are new to the dictionaries
             if len(out) >= dictionary_bytes:
                 break
-            out += view(text.encode("utf-8", "replace"))[:4096] + b"\n"
+            out += view(text.encode("utf-8", "replace"))[:text_bytes] + b"\n"
         return bytes(out[:dictionary_bytes]) or b"\n" * 8
 
     dictionaries = (dictionary(1, bytes), dictionary(0, bytes), dictionary(1, shape), dictionary(0, shape))
@@ -135,15 +144,16 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
     return keep_where(docs, lambda text: bool(_scores([text], model)[0] >= threshold), text_col)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD,
+def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float = THRESHOLD,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs``' ids with ``score``, the probability of good quality, and ``predicted`` (1 where
     it is at least ``threshold``), one row per row. Null texts count as empty and get a score
-    too. Ids may be null or repeated; other columns are ignored."""
+    too. Without a model nothing is known, and every score is 0.5. Ids may be null or repeated;
+    other columns are ignored."""
     def run(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             if batch.num_rows:
-                score = _scores(batch.column(1).to_pylist(), model)
+                score = _scores(batch.column(1).to_pylist(), model) if model else np.full(batch.num_rows, 0.5)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(score), pa.array((score >= threshold).astype(np.int32))],
                     ["doc_id", "score", "predicted"])

@@ -58,7 +58,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").select("doc_id", "quality").filter(_fold(5) != 0)
-    return score_quality(docs, learn_quality(docs.join(labels, "doc_id"))).select(
+    return score_quality(docs, learn_quality(docs, labels)).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillstream.config import saved
+from quillstream.llm.filters import with_small_batches
 from quillstream.llm.tokens import GROUP, text_encoder
 
 MAGIC = b"QSTOKENS"
@@ -152,7 +153,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     def write(batches):
         return _write_file(batches, folder, tokenizer, end_id, width)
 
-    ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
+    ordered = with_small_batches(docs).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
         .repartitionByRange("id").sortWithinPartitions("id")
     files = saved(ordered.mapInArrow(write, _MANIFEST), "token-manifest")
     before = Window.orderBy(F.col("first_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)

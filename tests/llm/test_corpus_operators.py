@@ -249,6 +249,36 @@ def test_quality_held_out(spark, odd, empty):
     assert quality.score_quality(empty, model).count() == 0 and quality.learn_quality(docs.filter("quality = 1")) is None
 
 
+def test_labels_may_lie_in_a_table_of_their_own(spark):
+    texts = [(k, " ".join(words(k, 30)) if k % 2 else " | ".join(w.upper() for w in words(k, 30))) for k in range(80)]
+    docs = spark.createDataFrame(texts + [(100, None), (101, texts[0][1])], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(80)] + [(100, 1), (101, 0), (999, 1), (3, None)], "doc_id long, quality int")
+    joined = docs.join(labels, "doc_id")
+    assert quality.learn_quality(docs, labels) == quality.learn_quality(joined)
+    one_class = quality.learn_quality(docs, labels.filter("quality = 1"))
+    assert one_class is None
+    assert {r["score"] for r in quality.score_quality(docs, one_class).collect()} == {0.5}
+
+
+def test_only_letters_make_a_language():
+    model = (("xx", b"one two"), ("yy", b"three four"))
+    for text in ("½", "²", "Ⅷ", "①", "12 ½ _!", ""):
+        assert language.predict(text, model) == ("und", 0.0)
+    assert language.predict("½ two", model)[0] == "xx"
+
+
+def test_words_with_marks_and_line_ends_get_the_tokenizers_ids():
+    pick = random.Random(5)
+    parts = ["the", "Word", "don't", "x", "über", "Straße", "ÉCOLE", "naïve", "e\u0301", "文字", "42", "½", "ΑΣ", "<|endoftext|>", "'s", "'re"]
+    joints = [" ", " ", ".", ",***", ".\n", "\n", "\n\n", "-", "'", "''", ".'", "…", "\u00a0", "\t", "  ", " \n", "\r\n", "_", "{|}~", "\x1c "]
+    texts = ["".join(pick.choice(parts) + pick.choice(joints) for _ in range(pick.randint(0, 12))) for _ in range(6000)]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        coder = token_files.text_encoder(tokenizer(name))
+        want = coder.tokenizer.encode_batch(texts, add_special_tokens=False)
+        for text, ids, whole in zip(texts, coder.encode(texts), want):
+            assert ids.tolist() == whole.ids, text
+
+
 def test_licences_by_phrase_and_notice(spark, odd, empty):
     texts = ["Released under the MIT\nLicense.", "x mit-license, Apache License and Mit License", "the mit licenses",
              "This is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0."]
