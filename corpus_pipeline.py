@@ -27,7 +27,7 @@ def good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of good quality, as the table ``labels`` marks it. Without both kinds of labels,
     all stay."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    model = learn_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_quality(docs, labels)
     return keep_good(docs, model) if model else docs
 
 
