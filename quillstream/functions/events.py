@@ -67,7 +67,12 @@ def valid_events(df: DataFrame, value: str = "value") -> DataFrame:
     return decode_events(df, value).filter(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def rejected_events(df: DataFrame) -> DataFrame:
-    """Only the topic records that do not decode, with the first reason that applies and the raw bytes."""
-    return decode_events(df).filter(F.col("reject_reason").isNotNull()).select(
+def with_reasons(decoded: DataFrame) -> DataFrame:
+    """Of decoded topic records those that were rejected, with the first reason that applies and the raw bytes."""
+    return decoded.filter(F.col("reject_reason").isNotNull()).select(
         "partition", "offset", "timestamp", F.col("reject_reason").alias("reason"), "value")
+
+
+def rejected_events(df: DataFrame) -> DataFrame:
+    """Only the topic records that do not decode."""
+    return with_reasons(decode_events(df))

@@ -6,6 +6,7 @@ file forms read with a declared schema and expose the same columns as the connec
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quillstream.schemas import RAW_LINES, TOPIC_RECORDS
 
@@ -67,3 +68,16 @@ def topic_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
         .load()
         .select("partition", "offset", "timestamp", "topic", "key", "value")
     )
+
+
+def land_in_order(records: DataFrame, path: str, files: int = 8) -> str:
+    """Land topic records in ``path`` as a consumer receives them: by broker time, partition and
+    offset, one file after the other. A file stream takes up files in the order of their landing."""
+    staged = path.rstrip("/") + "-staged"
+    order = ["timestamp", "partition", "offset"]
+    records.repartitionByRange(files, *order).sortWithinPartitions(*order).withColumn("slice", F.spark_partition_id()) \
+        .write.partitionBy("slice").parquet(staged)
+    slices = records.sparkSession.read.schema(T.StructType([*records.schema, T.StructField("slice", T.IntegerType())])).parquet(staged)
+    for k in range(files):
+        slices.filter(F.col("slice") == k).drop("slice").coalesce(1).sortWithinPartitions(*order).write.mode("append").parquet(path)
+    return path

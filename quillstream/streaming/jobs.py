@@ -4,6 +4,8 @@ Both keep offsets in a checkpoint folder, so a stopped job resumes where it left
 is read twice or skipped. A checkpoint and the output of its job belong together.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,7 @@ from quillstream.functions.timefmt import utc_text
 from quillstream.operators.dedupe import first_delivery
 from quillstream.operators.snapshots import attach_current
 from quillstream.schemas import STAT_SNAPSHOTS, TOPIC_RECORDS
+from quillstream.streaming.positions import PositionIndex
 from quillstream.streaming.sinks import finished_batches, read_log, write_batch
 from quillstream.streaming.window_log import WindowLog
 
@@ -49,18 +52,19 @@ def start_collect(lines: DataFrame, topic_dir: str, checkpoint: str, trigger: di
 
 class PublishOnce:
     """``foreachBatch`` callback that publishes each source position once, however late it is
-    delivered again. The topic under ``root`` is itself the record of what was published."""
+    delivered again. The positions published so far are kept as ranges beside the topic, so a batch
+    reads none of the events of earlier ones."""
 
     def __init__(self, root: str):
-        self.root = root
+        self.root, self.published = root, PositionIndex(os.path.join(root, "positions"))
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        if batch_id in finished_batches(spark, self.root):
-            return  # replayed after its events were written
-        published = read_log(spark, self.root, TOPIC_RECORDS).filter(F.col("batch_id") < batch_id)
-        new = first_delivery(lines).join(published.select(F.col("offset").alias("seq")), "seq", "left_anti")
-        write_batch(topic_rows(new), self.root, batch_id)
+        if batch_id not in finished_batches(spark, self.root):
+            write_batch(topic_rows(self.published.unseen(first_delivery(lines), batch_id)), self.root, batch_id)
+        if not self.published.holds(spark, batch_id):  # a replayed batch may lack only this
+            events = read_log(spark, self.root, TOPIC_RECORDS).filter(F.col("batch_id") == batch_id)
+            self.published.add(events.select(F.col("offset").alias("seq"), F.col("timestamp").alias("ingest_ts")), batch_id)
 
 
 def start_collect_once(lines: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quillstream.functions.events import rejected_events, valid_events
-from quillstream.operators.windows import WINDOW, latest_per_key
+from quillstream.functions.events import decode_events, with_reasons
+from quillstream.operators.windows import WINDOW
 from quillstream.schemas import COUNTER_COLUMNS, REJECTS, RESULT_COLUMNS
 from quillstream.streaming.sinks import compacted_log, finished_batches, read_log, write_batch, write_version
 
@@ -56,8 +56,10 @@ class WindowLog:
         self.root, self.enrich = root, enrich
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(rejected_events(batch), _rejects_root(self.root), batch_id)
-        write_batch(self.enrich(window_parts(valid_events(batch))), self.root, batch_id)
+        decoded = decode_events(batch).persist()  # read and decoded once for both tables
+        write_batch(with_reasons(decoded), _rejects_root(self.root), batch_id)
+        write_batch(self.enrich(window_parts(decoded.filter("reject_reason is null"))), self.root, batch_id)
+        decoded.unpersist()
 
 
 def _rejects_root(root: str) -> str:
@@ -78,7 +80,11 @@ def merged_windows(parts: DataFrame) -> DataFrame:
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
-    return latest_per_key(merged_windows(compacted_log(spark, root, PARTS)), ["hash"], ["window_end"])
+    parts = compacted_log(spark, root, PARTS)
+    # Each key's latest window is found without its texts, and only its own parts are merged.
+    latest = parts.groupBy(F.col("hash").alias("_hash")).agg(F.max("window_end").alias("_end"))
+    own = F.col("hash").eqNullSafe(F.col("_hash")) & (F.col("window_end") == F.col("_end"))
+    return merged_windows(parts.join(latest, own, "left_semi"))
 
 
 def _with_texts(windows: DataFrame) -> DataFrame:
