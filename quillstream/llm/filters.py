@@ -1,10 +1,10 @@
-"""Filtering of whole rows by a decision over their texts."""
+"""What operators that read texts in Python share: small batches, bounded caches, filters of whole rows."""
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 #: Bytes of texts that Spark sends to a Python worker at a time.
 BATCH = "8m"
@@ -17,11 +17,25 @@ def with_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+_kept: dict[str, object] = {}
+
+
+def worker_cache(name: str, make: Callable[[], object]):
+    """What ``make`` gives, kept for the next tasks of this Python worker. Workers outlive a stage, so
+    the first call under another ``name`` frees what the operator before has kept."""
+    if name not in _kept:
+        _kept.clear()
+        gc.collect()
+        _kept[name] = make()
+    return _kept[name]
+
+
 def keep_where(docs: DataFrame, accepts: Callable[[str | None], bool], text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text ``accepts`` accepts, with all their columns as they are. Only
-    the texts go to Python, and only the decisions come back."""
-    def decide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([accepts(text.as_py()) for text in texts], pa.bool_())
+    """The rows of ``docs`` whose text ``accepts`` accepts, with all their columns as they are."""
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            yield batch.filter(pa.array([accepts(text.as_py()) for text in batch.column(place)], pa.bool_()))
 
-    return with_small_batches(docs).filter(F.arrow_udf(decide, "boolean")(text_col))
+    return with_small_batches(docs).mapInArrow(run, docs.schema)

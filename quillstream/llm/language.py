@@ -7,14 +7,13 @@ relative distance to the second smallest tells how sure it is.
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstream.llm.filters import keep_where
+from quillstream.llm.filters import keep_where, worker_cache
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 UNDETERMINED = "und"
@@ -49,9 +48,9 @@ def compressed_size(packer: zstandard.ZstdCompressor, data: bytes) -> int:
     return sum(len(packer.compress(data[k:k + PIECE])) for k in range(0, len(data) or 1, PIECE))
 
 
-@lru_cache(maxsize=4)
 def _languages(model: tuple[tuple[str, bytes], ...]):
-    return [(lang, compressor(words), frozenset(words.split())) for lang, words in model]
+    return worker_cache(f"languages {hash(model)}", lambda: [
+        (lang, compressor(words), frozenset(words.split())) for lang, words in model])
 
 
 def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstream.config import saved
-from quillstream.llm.filters import with_small_batches
+from quillstream.llm.filters import with_small_batches, worker_cache
 from quillstream.operators.components import connected_components
 
 SKETCH = 32
@@ -35,9 +35,6 @@ class _WordHashes(dict):
         return value
 
 
-_hashes = _WordHashes()
-
-
 def shingles(text: str | None, words: int = 5) -> np.ndarray:
     """Ascending distinct hashes of the text's runs of ``words`` words.
 
@@ -47,7 +44,8 @@ def shingles(text: str | None, words: int = 5) -> np.ndarray:
     split = (text or "").encode("utf-8", "replace").lower().split()
     if not split:
         return np.zeros(0, np.uint64)
-    hashed = np.fromiter(map(_hashes.__getitem__, split), np.uint64, len(split))
+    hashes = worker_cache("word hashes", _WordHashes)
+    hashed = np.fromiter(map(hashes.__getitem__, split), np.uint64, len(split))
     size = min(words, len(hashed))
     out = np.full(len(hashed) - size + 1, size, np.uint64)
     for k in range(size):

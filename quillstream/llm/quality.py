@@ -9,7 +9,6 @@ calibrated to a probability by logistic regression over the labelled sample.
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstream.config import saved
-from quillstream.llm.filters import keep_where
+from quillstream.llm.filters import keep_where, worker_cache
 from quillstream.llm.language import compressed_size, compressor
 
 _REPEATED = re.compile(rb"(\S+)(?: \1(?=\s))+")
@@ -45,19 +44,14 @@ def shape(text: bytes) -> bytes:
     return _DIGITS.sub(b"0", _LOWER.sub(b"a", _UPPER.sub(b"A", text)))
 
 
-@lru_cache(maxsize=2)
 def _compressors(dictionaries: tuple[bytes, ...]):
-    return tuple(compressor(x) for x in dictionaries)
-
-
-@lru_cache(maxsize=1)
-def _alone():
-    return compressor(b"")
+    """One for each dictionary, and one without any."""
+    return worker_cache(f"quality {hash(dictionaries)}", lambda: tuple(compressor(x) for x in (*dictionaries, b"")))
 
 
 def features(text: str | None, dictionaries: tuple[bytes, ...]) -> list[float]:
     """Relative size differences of the text and of its shape, and how far the text shrinks."""
-    good, bad, good_shape, bad_shape = _compressors(dictionaries)
+    good, bad, good_shape, bad_shape, alone = _compressors(dictionaries)
     data = (text or "").encode("utf-8", "replace")
     outline = shape(data)
     parts = [outline[k:k + CHUNK] for k in range(0, len(outline), CHUNK)]
@@ -67,7 +61,7 @@ def features(text: str | None, dictionaries: tuple[bytes, ...]) -> list[float]:
     # A text that a dictionary happens to hold a copy of would outweigh everything else.
     words = float(np.clip((whole_bad - whole_good) / max(whole_bad, whole_good), -0.15, 0.15))
     # By itself: repetition shows, copies that a dictionary holds do not.
-    shrunk = max(-3.0, float(np.log((len(_alone().compress(data)) + 8) / (len(data) + 8))))
+    shrunk = max(-3.0, float(np.log((len(alone.compress(data)) + 8) / (len(data) + 8))))
     return [form, words, shrunk, form * form, shrunk * shrunk, form * shrunk]
 
 

@@ -2,12 +2,13 @@
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from quillstream.llm.filters import worker_cache
+
 #: Words whose ids a worker keeps. Later words are tokenized each time they occur.
 KEPT_WORDS = 400_000
 #: Texts whose new words are tokenized together, each once.
@@ -86,12 +87,12 @@ class TextEncoder:
             words = split.flatten().dictionary_encode()
             ids = self._words(words.dictionary.to_pylist())
             # The ids of all words in a row: each word's place in the row of distinct ones, counted on.
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            lengths = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
             which = words.indices.to_numpy()
             n = lengths[which]
-            ends = np.cumsum(n)
-            row = np.frombuffer(b"".join(ids), "<u4")[
-                np.repeat((np.cumsum(lengths) - lengths)[which] - (ends - n), n) + np.arange(n.sum())]
+            ends = np.cumsum(n, dtype=np.int32)
+            row = np.frombuffer(b"".join(ids), "<u4")[np.repeat(
+                (np.cumsum(lengths, dtype=np.int32) - lengths)[which] - (ends - n), n) + np.arange(n.sum(), dtype=np.int32)]
             first, stop = split.offsets.to_numpy()[:-1], split.offsets.to_numpy()[1:]
             # No space stands before a text's first word.
             begin = self._alone(pc.if_else(uneven, some, pc.list_element(split, 0)).to_pylist())
@@ -100,7 +101,6 @@ class TextEncoder:
         return out
 
 
-@lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
     """The worker's encoder for a tokenizer file; every node must have the file at ``path``."""
-    return TextEncoder(path)
+    return worker_cache(f"tokens {path}", lambda: TextEncoder(path))
