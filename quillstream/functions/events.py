@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quillstream.functions.text import clean_text, content_hash
 from quillstream.functions.timefmt import parse_utc_time, utc_text
+from quillstream.schemas import EVENT
 
 _DECODE_SCHEMA = "array<struct<tweet_hash: string, tweet: string, event_time: string>>"
 
@@ -76,3 +77,28 @@ def with_reasons(decoded: DataFrame) -> DataFrame:
 def rejected_events(df: DataFrame) -> DataFrame:
     """Only the topic records that do not decode."""
     return with_reasons(decode_events(df))
+
+
+def undeclared_fields(value: str = "value") -> Column:
+    """How a JSON object departs from the declared event: an array of ``field`` and ``type``, or null if
+    ``value`` is no UTF-8 JSON object.
+
+    It names top-level fields that are not declared, declared ones that are not text, with the type
+    found, and declared ones that are ``missing``.
+    """
+    text = F.col(value).cast("string")
+    # Read as the only element of a list, so that text after the object is not passed over.
+    read = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))).cast("array<variant>")
+    only = F.when(F.size(read) == 1, F.get(read, F.lit(0)))
+    fields = F.map_entries(F.when(F.schema_of_variant(only).startswith("OBJECT"), only).cast("map<string, variant>"))
+
+    def kind(found: Column) -> Column:
+        name = F.schema_of_variant(found)
+        return (F.when(found.isNull() | (name == "VOID"), "null").when(name == "STRING", "string").when(name == "BOOLEAN", "boolean")
+                .when(name.startswith("ARRAY"), "array").when(name.startswith("OBJECT"), "object").otherwise("number"))
+
+    declared = F.array(*[F.lit(f.name) for f in EVENT])
+    seen = F.transform(fields, lambda x: F.struct(x["key"].alias("field"), kind(x["value"]).alias("type")))
+    missing = F.transform(F.array_except(declared, F.transform(fields, lambda x: x["key"])),
+                          lambda name: F.struct(name.alias("field"), F.lit("missing").alias("type")))
+    return F.concat(F.filter(seen, lambda x: ~F.array_contains(declared, x["field"]) | (x["type"] != "string")), missing)

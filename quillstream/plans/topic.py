@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillstream.config import saved
-from quillstream.functions.events import decode_events, rejected_events, valid_events
+from quillstream.functions.events import decode_events, rejected_events, undeclared_fields, valid_events
 from quillstream.functions.timefmt import epoch_millis, floor_to, seconds_between, utc_hour, utc_text
 from quillstream.operators.dedupe import resent_event_groups
 from quillstream.operators.ordering import max_of_earlier
@@ -29,6 +29,17 @@ def quarantine_bad_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved(rejected_events(topic_records(spark, tables_dir)), "rejects")
 
 
+def schema_drift_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of broker time, the fields and types in which JSON objects depart from the declared event."""
+    objects = topic_records(spark, tables_dir).select(utc_hour("timestamp").alias("hour"), undeclared_fields().alias("found")) \
+        .filter("found is not null")
+    # Equal departures are counted as a whole first, so that fields are unfolded once for each kind of record.
+    kinds = objects.groupBy("hour", F.array_sort("found").alias("found")).agg(F.count("*").alias("n"))
+    totals = kinds.groupBy("hour").agg(F.sum("n").alias("objects"))
+    return kinds.select("hour", "n", F.inline("found")).groupBy("hour", "field", "type").agg(F.sum("n").alias("records")) \
+        .join(totals, "hour")
+
+
 def dedupe_resent_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct decoded event, the earliest copy, with the number of copies."""
     return resent_event_groups(_valid(spark, tables_dir))

@@ -28,8 +28,11 @@ class HotKeySummary:
         write_batch(sketch, self.root, batch_id)
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        """One row: the newest ``sketch`` and the ``n`` records in it."""
-        return self._read(spark, finished_batches(spark, self.root)[-1])
+        """One row: the newest ``sketch`` and the ``n`` records in it. Without any batch it is that of no records."""
+        done = finished_batches(spark, self.root)
+        if not done:
+            self(spark.createDataFrame([], f"{self.key} string"), 0)
+        return self._read(spark, done[-1] if done else 0)
 
     def _read(self, spark: SparkSession, batch_id: int) -> DataFrame:
         return spark.read.parquet(f"{self.root}/log/batch_id={batch_id}")

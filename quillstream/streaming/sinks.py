@@ -155,11 +155,11 @@ def export_by_day(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def land_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Land received lines in one folder per collector and UTC day, replacing only those present,
-    and read them back. The files keep both columns too: folder names cannot tell an empty
-    collector from none."""
-    (lines.withColumns({"of_collector": F.col("collector"), "of_day": F.col("day")})
+def land_lines(lines: DataFrame, path: str, landing: int = 0) -> DataFrame:
+    """Land received lines in one folder per collector, UTC day and ``landing``, and read all lines
+    back. A landing that is repeated replaces its own lines and no others. The files keep collector
+    and day too: folder names cannot tell an empty collector from none."""
+    (lines.withColumns({"of_collector": F.col("collector"), "of_day": F.col("day"), "landing": F.lit(landing)})
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("of_collector", "of_day").parquet(path))
+     .partitionBy("of_collector", "of_day", "landing").parquet(path))
     return lines.sparkSession.read.schema(lines.schema).parquet(path).select(*lines.columns)

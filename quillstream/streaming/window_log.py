@@ -109,7 +109,7 @@ def closed_windows(spark: SparkSession, root: str, delay: str = "0 seconds") ->
     partitions, less ``delay``."""
     parts = read_log(spark, root, PARTS)
     newest = parts.agg(F.max("last_event")).first()[0]
-    closed = parts.filter(F.col("window_end") <= F.lit(newest) - F.expr(f"INTERVAL {delay}"))
+    closed = parts.filter(F.col("window_end") <= F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {delay}"))
     return _with_texts(merged_windows(closed)).select("hash", "window_end", "n", "content", "timestamp")
 
 

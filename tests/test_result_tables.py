@@ -11,6 +11,9 @@ from quillstream.plans.results import versioned_result_table
 from quillstream.schemas import COUNTER_COLUMNS, RESULT_COLUMNS, WINDOW_RESULTS
 from quillstream.sources.tables import window_results
 from quillstream.streaming.bucket_table import BucketTable
+from quillstream.streaming.hot_keys import HotKeySummary, heavy_keys
+from quillstream.streaming.sinks import land_lines
+from quillstream.streaming.window_log import closed_windows
 from tests.compare import normalise
 
 T0 = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
@@ -66,3 +69,20 @@ def test_earlier_states_can_be_read_again(spark, small_dir):
     assert versions.filter("valid_to <= valid_from").count() == 0
     assert versions.groupBy("hash", "valid_from").count().filter("count > 1").count() == 0
     versions.unpersist()
+
+
+def test_a_second_landing_on_a_day_keeps_the_first(spark):
+    path = work_dir(spark, "test")
+    kind = "seq long, ingest_ts timestamp, collector string, line string, day date"
+
+    def lines(*seqs):
+        return spark.createDataFrame([(k, T0, "c", "x", T0.date()) for k in seqs], kind)
+
+    land_lines(lines(1, 2), path, 0)
+    land_lines(lines(3), path, 1)
+    assert {r["seq"] for r in land_lines(lines(3, 4), path, 1).collect()} == {1, 2, 3, 4}
+
+
+def test_jobs_without_any_batch_have_empty_results(spark):
+    assert closed_windows(spark, work_dir(spark, "test")).count() == 0
+    assert heavy_keys(HotKeySummary(work_dir(spark, "test"), 1000).latest(spark)).count() == 0
