@@ -1,10 +1,13 @@
 """Licence notices in texts, by a positional index of rare licence words.
 
 Every notice template is a run of words. A word of a text votes for the place where a template
-that holds it would begin; the words that are rarest in the corpus lead to the candidates, and
-a candidate counts if all words of the template's key phrase stand where they should.
+that holds it would begin. Only texts where the words of a key phrase that are rarest in the corpus
+agree on a place are looked at further, and a notice counts if every word of its key phrase stands
+where it should.
 """
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,18 +37,27 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
 ]
 
-#: Words too frequent to look for; templates are recognised without them.
+#: Words too frequent to look for. In a key phrase they are compared as what follows another word.
 _FREQUENT = {"a", "and", "any", "are", "by", "for", "in", "into", "is", "of", "or", "the", "this", "to", "use", "with"}
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _postings() -> list[tuple[str, str, int, bool]]:
-    """Label, word, its position in the notice, and whether it belongs to the key phrase."""
+#: The most frequent words in a row within a key phrase.
+_MOST_BETWEEN = 3
+
+
+def _postings() -> list[tuple[str, str, int, bool, str]]:
+    """Label, word, its position in the notice, whether it belongs to the key phrase, and the frequent
+    words that follow it there, each with a space behind it."""
     rows = []
     for label, notice, key in NOTICES:
         words, needed = notice.split(), key.split()
         at = next(k for k in range(len(words)) if words[k:k + len(needed)] == needed)
-        rows += [(label, w, k, at <= k < at + len(needed)) for k, w in enumerate(words) if w not in _FREQUENT]
+        for k, word in enumerate(words):
+            if word not in _FREQUENT:
+                in_key = at <= k < at + len(needed)
+                after = takewhile(_FREQUENT.__contains__, words[k + 1:at + len(needed)]) if in_key else ()
+                rows.append((label, word, k, in_key, "".join(f"{w} " for w in after)))
     return rows
 
 
@@ -56,19 +68,24 @@ def scan_licenses(docs: DataFrame, rarest: int = 3, id_col: str = "doc_id", text
     per row: ``doc_id``, ``n_words``, ``phrases`` (an array of ``at``, the number of the first
     word from 0, and ``label`` for every place of a phrase of ``PHRASES``), ``notices`` (an array
     of ``at``, ``label`` and ``share``, the part of the notice's words found, for every notice
-    whose key phrase is in place). The ``rarest`` words of a key phrase that the corpus holds lead
-    to its notice.
+    whose key phrase is in place). The ``rarest`` words of a key phrase lead to its notice.
 
     Null texts count as empty and have empty arrays. Ids may be null or repeated; a table without
     rows gives none. Other columns are ignored.
     """
     spark = docs.sparkSession
-    postings = spark.createDataFrame(_postings(), "label string, word string, place int, needed boolean")
-    wanted = sorted({word for _, word, _, _ in _postings()} | {w for phrase in PHRASES for w in phrase.split()})
+    postings = spark.createDataFrame(_postings(), "label string, word string, place int, needed boolean, follow string")
+    wanted = sorted({word for _, word, *_ in _postings()} | {w for phrase in PHRASES for w in phrase.split()})
+    followed = sorted({word for _, word, _, _, follow in _postings() if follow})
 
     words = F.filter(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), _BETWEEN_WORDS), lambda w: w != "")
     split = docs.select(F.col(id_col).cast("long").alias("doc_id"), words.alias("words"))
-    found = F.transform("words", lambda w, at: F.when(w.isin(wanted), F.struct(at.alias("at"), w.alias("word"))))
+
+    def held(word, at):
+        after = F.when(word.isin(followed), F.concat(F.array_join(F.slice("words", at + 2, _MOST_BETWEEN), " "), F.lit(" ")))
+        return F.when(word.isin(wanted), F.struct(at.alias("at"), word.alias("word"), after.alias("after")))
+
+    found = F.transform("words", held)
     rows = saved(split.select(F.monotonically_increasing_id().alias("row"), "doc_id",
                               F.size("words").cast("long").alias("n_words"),
                               F.filter(found, lambda x: x.isNotNull()).alias("held")), "licence-words")
@@ -86,22 +103,29 @@ def scan_licenses(docs: DataFrame, rarest: int = 3, id_col: str = "doc_id", text
 
     phrases = F.array_sort(F.concat(*[places(phrase, label) for phrase, label in PHRASES.items()]))
 
-    # Corpus frequency decides which words of a key phrase lead to its notice. A word that no text
-    # holds leads nowhere.
+    # Corpus frequency decides which words of a key phrase lead to its notice. A phrase with a word
+    # that no text holds is nowhere.
     holders = rows.select(F.explode(F.array_distinct(F.transform("held", lambda x: x["word"]))).alias("word")) \
         .groupBy("word").agg(F.count("*").alias("holders"))
-    order = Window.partitionBy("label").orderBy(F.when(F.col("needed"), F.col("holders")).asc_nulls_last(), "place")
+    order = Window.partitionBy("label").orderBy(F.when(F.col("needed"), F.coalesce("holders", F.lit(0))).asc_nulls_last(), "place")
     notice = Window.partitionBy("label")
-    index = saved(postings.join(holders, "word", "left").select(
-        "label", "word", "place", "needed",
-        (F.col("needed") & F.col("holders").isNotNull() & (F.row_number().over(order) <= rarest)).alias("rare"),
-        F.count("*").over(notice).alias("size"), F.sum(F.col("needed").cast("int")).over(notice).alias("key_size")),
-        "licence-index")
-    votes = rows.select("row", F.explode("held").alias("x")).select("row", "x.*").join(index, "word")
-    agreed = votes.groupBy("row", "label", (F.col("at") - F.col("place")).alias("start")).agg(
+    ranked = postings.join(holders, "word", "left").select(
+        "label", "word", "place", "needed", "follow", (F.col("needed") & (F.row_number().over(order) <= rarest)).alias("rare"),
+        F.count("*").over(notice).alias("size"), F.sum(F.col("needed").cast("int")).over(notice).alias("key_size"))
+    index = saved(ranked.withColumn("leads", F.sum(F.col("rare").cast("int")).over(notice)), "licence-index")
+
+    def votes(of: DataFrame, by: DataFrame) -> DataFrame:
+        return of.select("row", F.explode("held").alias("x")).select("row", "x.*").join(F.broadcast(by), "word") \
+            .withColumn("start", F.col("at") - F.col("place"))
+
+    rare = index.filter("rare")
+    candidates = votes(rows, rare).groupBy("row", "label", "start").agg(F.count("*").alias("n"), F.first("leads").alias("leads")) \
+        .filter("n = leads").select("row").distinct()
+    in_place = F.col("needed") & ((F.col("follow") == "") | F.col("after").startswith(F.col("follow")))
+    agreed = votes(rows.join(candidates, "row", "left_semi"), index).groupBy("row", "label", "start").agg(
         F.count("*").alias("n"), F.first("size").alias("size"), F.first("key_size").alias("key_size"),
-        F.sum(F.col("needed").cast("int")).alias("key"), F.max("rare").alias("rare"))
-    notices = agreed.filter("rare and key = key_size").groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
+        F.sum(in_place.cast("int")).alias("key"))
+    notices = agreed.filter("key = key_size").groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
         F.greatest("start", F.lit(0)).cast("long").alias("at"), "label", (F.col("n") / F.col("size")).alias("share"))))
         .alias("notices"))
     none = F.from_json(F.lit("[]"), "array<struct<at: long, label: string, share: double>>")

@@ -188,11 +188,36 @@ def test_names_of_the_layout_do_not_hide_the_article():
     side = '<div id="sidebar">menu</div>'
     for page in (f'<html class="cookie"><body class="has-sidebar comments-open">{post}{side}', f'<main class="no-sidebar">{post}{side}</main>',
                  f'<div class="has-sidebar">{post}{side}</div>', f'<main><div class="with-sidebar">{post}</div>{side}</main>'):
-        assert main_text.blocks(page) == (["text"], True)
-    assert main_text.blocks('<body class="no-sidebar"><p>text') == (["text"], False)
-    assert main_text.blocks('<main>text</main><div class="related"><article>other</article></div>') == (["text"], True)
+        assert main_text.blocks(page) == (["text"], True, set())
+    assert main_text.blocks('<body class="no-sidebar"><p>text') == (["text"], False, set())
+    assert main_text.blocks('<main>text</main><div class="related"><article>other</article></div>') == (["text"], True, set())
     teaser = '<p>a long text without a mark</p><div class="related"><article>other</article></div>'
-    assert main_text.blocks(teaser) == (["a long text without a mark", "other"], False)
+    assert main_text.blocks(teaser) == (["a long text without a mark", "other"], False, set())
+
+
+def test_attributes_are_read_whole():
+    def text(html):
+        return " ".join(main_text.blocks(f"<article>{html}</article>")[0])
+
+    assert text('<p>one <img alt="a > b"> two') == "one two"
+    assert text("<p title='x > \"y\"' lang=en>one</p><script data-x='>'>no</script>") == "one"
+    assert text('<p>a <span hidden>no <b>no</b></span> b<div hidden><p>no</p></div><p style="display: none">no</p><p>c') == "a b c"
+    assert text('<p title="hidden class=ad">one</p><p data-class="ad">two') == "one two"
+    assert text('<p>one</p><div class="responses">no</div><ol class="comment-list"><li>no</ol><div class="header"><h1>two') == "one two"
+    assert text('<p class="x>one</p>') == "one" and main_text.blocks('<a href="') == ([], False, set())
+
+
+def test_doubtful_names_count_where_their_text_repeats(spark):
+    def page(k):
+        return (f'<article><div class="article-header"><h1>title {k}</h1></div><p class="market-share">shares {k}</p>'
+                f'<div class="reader-newsletter">sign up</div><p>body {k}</p></article>')
+
+    rows = [(k, "http://a.example/", page(k)) for k in range(3)] + [(10 + k, "http://a.example/", page(9)) for k in range(5)] + [
+        (20 + k, "http://b.example/", page(k)) for k in range(2)]
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"title {k} shares {k} body {k}" for k in range(3)} | {10 + k: "title 9 shares 9 body 9" for k in range(5)} | {
+        20 + k: f"title {k} shares {k} sign up body {k}" for k in range(2)}
 
 
 def test_pieces_equal_the_library_and_come_back(spark, odd, empty):
@@ -295,3 +320,20 @@ def test_a_complete_key_phrase_leads_to_its_notice(spark):
     texts = ["Permission is hereby granted, free of charge.", "Redistribution and use in source and binary forms", "hereby granted"]
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id")
     assert [[n["label"] for n in r["notices"]] for r in rows.collect()] == [["mit-terms"], ["bsd"], []]
+
+
+def test_every_word_of_a_key_phrase_is_compared(spark):
+    texts = ["redistribution of code as source or binary forms", "permission he hereby granted free or charge",
+             "Redistribution and use, in source and binary forms", "permission to use copy modify and or distribute this software",
+             "permission to use copy modify and nor distribute this software", "redistribution and"]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id")
+    assert [[n["label"] for n in r["notices"]] for r in rows.collect()] == [[], [], ["bsd"], ["isc"], [], []]
+
+
+def test_notices_equal_a_search_for_their_phrases(spark):
+    pick = random.Random(11)
+    parts = [key for _, _, key in licenses.NOTICES] + [w for _, notice, _ in licenses.NOTICES for w in notice.split()]
+    texts = [" ".join(pick.choice(parts) for _ in range(pick.randint(0, 60))) for _ in range(150)]
+    want = {(k, label) for k, text in enumerate(texts) for label, _, key in licenses.NOTICES if f" {key} " in f" {text} "}
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], n["label"]) for r in rows for n in r["notices"]} == want and want
