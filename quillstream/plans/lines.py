@@ -1,8 +1,11 @@
 """Jobs over the received lines: deduplication, volumes, text statistics and tags."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quillstream.config import work_dir
 from quillstream.functions.text import (
     clean_text, code_points, content_hash, hashtags, is_retweet, link_hosts, words,
 )
@@ -11,6 +14,7 @@ from quillstream.operators.dedupe import first_delivery
 from quillstream.operators.ordering import max_of_earlier
 from quillstream.operators.windows import sliding_counts
 from quillstream.sources.tables import raw_lines
+from quillstream.streaming.volume_parts import VolumeParts
 
 
 def _lines(spark: SparkSession, tables_dir: str, ties=("collector", "line")) -> DataFrame:
@@ -183,6 +187,19 @@ def approx_distinct_texts_hourly(spark: SparkSession, tables_dir: str, lg_k: int
     return g.select("hour", F.hll_sketch_estimate("sk").cast("long").alias("distinct_texts"))
 
 
+def volume_over_any_period(spark: SparkSession, tables_dir: str, lengths: Sequence[int] = (1, 24, 168)) -> DataFrame:
+    """Messages and different texts of the periods of ``lengths`` hours that end with each hour, from
+    the first with messages to the last. They come from stored parts, not from the lines."""
+    stored = VolumeParts(work_dir(spark, "volume-parts"))
+    stored.add(raw_lines(spark, tables_dir).select("ingest_ts", clean_text("line").alias("text")).filter("text != ''"), 0)
+    span = stored.parts(spark).filter("level = 0").agg(F.min("number").alias("first"), F.max("number").alias("last"))
+    hours = span.filter("first is not null").select(F.explode(F.sequence(F.col("first") + 1, F.col("last") + 1)).alias("end_hour"))
+    periods = hours.select("end_hour", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("hours"))
+    volumes = stored.volumes(periods.select((F.col("end_hour") - F.col("hours")).alias("first_hour"), "end_hour"))
+    return volumes.select(F.timestamp_seconds(F.col("end_hour") * 3600).alias("period_end"),
+                          (F.col("end_hour") - F.col("first_hour")).cast("int").alias("hours"), "lines", "distinct_texts")
+
+
 def approx_top_hashtags(spark: SparkSession, tables_dir: str, top: int = 20, counters: int = 50_000) -> DataFrame:
     """The ``top`` most used tags, estimated by a mergeable sketch of ``counters`` entries: estimates
     are off by at most 3.5 / ``counters`` of all tag uses."""
