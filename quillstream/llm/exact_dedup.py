@@ -63,9 +63,9 @@ def keep_one_copy(docs: DataFrame, table: str, buckets: int = 64,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``assign_copies`` keeps, with all their columns."""
     kept = assign_copies(docs, table, buckets, id_col, text_col).filter("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_digest"))
-    keyed = docs.withColumns({"_digest": text_digest(text_col), "_row": F.monotonically_increasing_id()})
-    same = F.col("_digest").eqNullSafe(F.col("_kept_digest")) & F.col(id_col).cast("long").eqNullSafe(F.col("_kept_id"))
-    found = keyed.join(kept, same)
+        F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_digest"))
+    # A row travels as one column, whatever its columns are called.
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), text_digest(text_col).alias("digest"))
+    found = keyed.join(kept, F.col("digest").eqNullSafe(F.col("kept_digest")) & F.col("id").eqNullSafe(F.col("kept_id")))
     # Rows that share id and text all match; one of them stays.
-    return found.dropDuplicates(["_kept_id", "_kept_digest"]).select(*[found[c] for c in docs.columns])
+    return found.dropDuplicates(["kept_id", "kept_digest"]).select("row.*")

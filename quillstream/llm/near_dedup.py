@@ -227,6 +227,8 @@ def keep_one_of_each_group(docs: DataFrame, percent: int = 80, words: int = 5,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns."""
     dropped = saved(near_duplicates(docs, percent, words, id_col, text_col).filter("not kept")
-                    .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "dropped")
-    same = F.col(id_col).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key"))
-    return docs.join(dropped, same, "left_anti")
+                    .select(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_key")).distinct(), "dropped")
+    # A row travels as one column, whatever its columns are called.
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("key"))
+    same = F.col("id").eqNullSafe(F.col("dropped_id")) & (F.col("key") == F.col("dropped_key"))
+    return keyed.join(dropped, same, "left_anti").select("row.*")

@@ -337,3 +337,24 @@ def test_notices_equal_a_search_for_their_phrases(spark):
     want = {(k, label) for k, text in enumerate(texts) for label, _, key in licenses.NOTICES if f" {key} " in f" {text} "}
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r["doc_id"], n["label"]) for r in rows for n in r["notices"]} == want and want
+
+
+def test_columns_may_have_any_name(spark):
+    names = ["_digest", "_row", "_id", "_key", "row", "id", "key", "digest", "kept_id", "dropped_id", "n", "kept"]
+    docs = spark.createDataFrame([(k, "one two three four five six") for k in range(3)] + [(9, None)], "doc_id long, text string") \
+        .select("*", *[F.lit(name).alias(name) for name in names])
+    for kept, stays in ((exact_dedup.keep_one_copy(docs, "test_names"), 2), (near_dedup.keep_one_of_each_group(docs), 0)):
+        assert kept.columns == docs.columns
+        assert sorted(tuple(r) for r in kept.collect()) == [
+            (stays, "one two three four five six", *names), (9, None, *names)]
+    spark.sql("DROP TABLE test_names")
+
+
+def test_exact_copies_equal_a_plain_search(spark):
+    pick = random.Random(12)
+    rows = [(k, pick.choice(["a", "A", "a ", "", "e\u0301", "\u00e9", *words(1, 5)])) for k in pick.sample(range(10**12), 400)]
+    got = {r["doc_id"]: r for r in exact_dedup.assign_copies(spark.createDataFrame(rows, "doc_id long, text string"), "test_search").collect()}
+    spark.sql("DROP TABLE test_search")
+    for doc, text in rows:
+        same = [d for d, t in rows if t == text]
+        assert (got[doc]["keep_id"], got[doc]["group_size"], got[doc]["kept"]) == (max(same), len(same), doc == max(same))
