@@ -38,11 +38,10 @@ def drop_repeated_fetches(snapshots: DataFrame) -> DataFrame:
     collapses to its first fetch.
     """
     ok = snapshots.filter((F.col("http_status") == 200) & F.col("payload").isNotNull())
-    # Fetches land every few minutes, so one ordered pass over them stays small.
+    # One task puts all fetches in order; of the payloads it sees only digests.
     w = Window.orderBy("fetched_at", "fetch_id")
-    marked = ok.withColumn("_new", F.when(F.lag("payload").over(w).eqNullSafe(F.col("payload")), 0).otherwise(1))
+    digests = ok.select("fetch_id", "fetched_at", F.sha2("payload", 256).alias("digest"))
+    marked = digests.withColumn("_new", F.when(F.lag("digest").over(w) == F.col("digest"), 0).otherwise(1))
     runs = marked.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    g = runs.groupBy("_run").agg(
-        F.min_by(F.struct("fetch_id", "fetched_at", "payload"), F.struct("fetched_at", "fetch_id")).alias("k"),
-        F.count(F.lit(1)).alias("n"))
-    return g.select("k.fetch_id", "k.fetched_at", "k.payload", (F.col("n") - 1).alias("repeats"))
+    kept = runs.groupBy("_run").agg(F.min(F.struct("fetched_at", "fetch_id")).alias("k"), (F.count("*") - 1).alias("repeats"))
+    return ok.join(kept.select("k.fetch_id", "repeats"), "fetch_id").select("fetch_id", "fetched_at", "payload", "repeats")
