@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quillstream.operators.graph import pagerank
-from quillstream.operators.similarity import connected_components, shingles, similar_pairs
+from quillstream.operators.similarity import connected_components, shingles, similar_groups, similar_pairs
 from quillstream.operators.windows import latest_per_key, merge_partials
 from quillstream.streaming.hot_keys import HotKeySummary, heavy_keys
 
@@ -103,3 +103,15 @@ def test_latest_per_key_and_merge_partials(spark):
 def test_shingles_short_texts(spark):
     r = spark.createDataFrame([("one two",), ("a b c d",)], "t string").select(shingles(F.col("t")).alias("s")).collect()
     assert r[0]["s"] == ["one two"] and sorted(r[1]["s"]) == ["a b c", "b c d"]
+
+
+def test_shingles_split_a_text_once(spark):
+    plan = spark.createDataFrame([("a b c d",)], "text string").select(shingles(F.col("text")).alias("s"))
+    assert plan._jdf.queryExecution().analyzed().toString().count("split(") == 1
+
+
+def test_similar_groups_follow_chains(spark):
+    words = [f"w{k}" for k in range(14)]
+    chain = [" ".join(words[k:k + 11]) for k in range(4)]  # neighbours share 8 of 10 shingles
+    rows = similar_groups(spark.createDataFrame([(t,) for t in [*chain, "alone"]], "text string"), "text", 0.8).collect()
+    assert {(r["text"], r["cluster"], r["size"]) for r in rows} == {(t, min(chain), 4) for t in chain} | {("alone", "alone", 1)}
