@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quillstream.operators.graph import pagerank
 from quillstream.operators.similarity import connected_components, shingles, similar_groups, similar_pairs
 from quillstream.operators.windows import latest_per_key, merge_partials
+from quillstream.plans.mining import _distinct_texts
 from quillstream.streaming.hot_keys import HotKeySummary, heavy_keys
 
 TEXTS = [
@@ -115,3 +116,11 @@ def test_similar_groups_follow_chains(spark):
     chain = [" ".join(words[k:k + 11]) for k in range(4)]  # neighbours share 8 of 10 shingles
     rows = similar_groups(spark.createDataFrame([(t,) for t in [*chain, "alone"]], "text string"), "text", 0.8).collect()
     assert {(r["text"], r["cluster"], r["size"]) for r in rows} == {(t, min(chain), 4) for t in chain} | {("alone", "alone", 1)}
+
+
+def test_distinct_texts_are_read_back_clean(spark, tmp_path):
+    spark.createDataFrame([(1, None, "c", "A #b"), (2, None, "c", "a b"), (3, None, "c", "#")],
+                          "seq long, ingest_ts timestamp, collector string, line string").write.parquet(str(tmp_path / "raw_lines.parquet"))
+    texts = _distinct_texts(spark, str(tmp_path))
+    assert [r["text"] for r in texts.collect()] == ["a b"]
+    assert "regexp" not in texts._jdf.queryExecution().executedPlan().toString()
