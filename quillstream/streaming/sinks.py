@@ -115,21 +115,33 @@ def compacted_log(spark: SparkSession, root: str, schema: T.StructType) -> DataF
 
 
 class AppendSink:
-    """Unkeyed results log: every row kept, a replayed batch id replacing itself."""
+    """Unkeyed results log: every row kept, a replayed batch id adding nothing.
+
+    A running job's batches have a folder each. Batches that are appended together share one, since
+    thousands of folders would take longer than their rows.
+    """
 
     def __init__(self, root: str):
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.drop("batch_id"), self.root, batch_id)
+        if self._together(batch.sparkSession).filter(F.col("batch_id") == batch_id).isEmpty():
+            write_batch(batch.drop("batch_id"), self.root, batch_id)
 
     def append_batches(self, rows: DataFrame) -> None:
-        """Append the rows of several batches, told apart by their ``batch_id``, in one job."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(os.path.join(self.root, "log")))
+        """Append the rows of several batches, told apart by their ``batch_id``, in one job. Batches
+        that the log holds already are left out."""
+        held = self.table(rows.sparkSession).select("batch_id").distinct()
+        rows.join(held, "batch_id", "left_anti").select(*WINDOW_RESULTS.names) \
+            .write.parquet(os.path.join(self.root, "together", f"batches-{uuid.uuid4().hex}"))
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(WINDOW_RESULTS).parquet(os.path.join(self.root, "log")).select(*WINDOW_RESULTS.names)
+        return read_log(spark, self.root).unionByName(self._together(spark)).select(*WINDOW_RESULTS.names)
+
+    def _together(self, spark: SparkSession) -> DataFrame:
+        root = os.path.join(self.root, "together")
+        found = [os.path.join(root, name) for name in _finished(spark, os.path.join(root, "batches-*"))]
+        return spark.read.schema(WINDOW_RESULTS).parquet(*found) if found else spark.createDataFrame([], WINDOW_RESULTS)
 
 
 def register_result_table(spark: SparkSession, name: str, path: str, recreate: bool = False) -> DataFrame:

@@ -5,6 +5,7 @@ import hashlib
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from quillstream.plans import repair, results, snapshots, topic
 from quillstream.schemas import COUNTER_COLUMNS, RAW_LINES, RESULT, STAT_SNAPSHOTS, TOPIC_RECORDS, WINDOW_RESULTS
@@ -163,3 +164,14 @@ def test_clock_that_is_off_is_corrected(spark, tables):
     got = repair.with_correct_clocks(lines).selectExpr("seq", f"unix_seconds(ingest_ts) - {int(T0.timestamp())} s").collect()
     errors = [r["s"] - r["seq"] for r in got]
     assert len(got) == 300 and max(errors) - min(errors) <= 3
+
+
+def test_batches_appended_together_share_their_files(spark, tmp_path):
+    log = AppendSink(str(tmp_path / "log"))
+    one = spark.createDataFrame([(0, "h", ["x"], "t", T0, *NULLS)], WINDOW_RESULTS)
+    many = spark.range(0, 40, 1, 2).select(F.col("id").alias("batch_id")).crossJoin(one.drop("batch_id"))
+    log.append_batches(many)
+    log(one, 7)  # a replay of a batch that the log holds
+    log(one, 40)
+    assert rows(log.table(spark), "batch_id") == [(k,) for k in range(41)]
+    assert len(list((tmp_path / "log").rglob("*.parquet"))) < 10
