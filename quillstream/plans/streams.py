@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quillstream.config import work_dir
 from quillstream.functions.events import valid_events
 from quillstream.schemas import TOPIC_RECORDS
-from quillstream.sources.streams import land_in_order, line_files_stream, line_text_stream, topic_files_stream
+from quillstream.sources.streams import land_in_order, landing_steps, line_files_stream, line_text_stream, topic_files_stream
 from quillstream.sources.tables import table_path, topic_records
 from quillstream.streaming.jobs import start_aggregate, start_collect, start_collect_once
 from quillstream.streaming.live_windows import emitted_windows, start_windows
@@ -62,8 +62,10 @@ def aggregate_topic_to_results(spark: SparkSession, tables_dir: str, delay: str
     current counters. Records that do not decode go to the rejects table beside it, and the number
     of late ones to the report."""
     root = work_dir(spark, "aggregate")
-    landed = land_in_order(topic_records(spark, tables_dir), os.path.join(root, "topic"), files=3)
-    topic = topic_files_stream(spark, landed, max_files_per_trigger=1)
+    records = topic_records(spark, tables_dir)
+    steps, files = landing_steps(records, 3)
+    landed = land_in_order(records, os.path.join(root, "topic"), steps, files)
+    topic = topic_files_stream(spark, landed, max_files_per_trigger=files)
     return aggregate_topic(spark, topic, table_path(tables_dir, "stat_snapshots"), root, delay)[0]
 
 
@@ -71,7 +73,7 @@ def emit_windows_on_close(spark: SparkSession, tables_dir: str, delay: str = "0
     """The aggregation as a live job: each text's 20-second window is emitted once, when the latest
     event time less ``delay`` has reached its end. Windows that are still open give no row."""
     root = work_dir(spark, "live-windows")
-    landed = land_in_order(topic_records(spark, tables_dir), os.path.join(root, "topic"), files=4)
+    landed = land_in_order(topic_records(spark, tables_dir), os.path.join(root, "topic"), steps=4)
     start_windows(topic_files_stream(spark, landed, max_files_per_trigger=1), os.path.join(root, "windows"),
                   os.path.join(root, "checkpoint"), delay).awaitTermination()
     return emitted_windows(spark, os.path.join(root, "windows"))

@@ -70,14 +70,28 @@ def topic_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     )
 
 
-def land_in_order(records: DataFrame, path: str, files: int = 8) -> str:
+def landing_steps(records: DataFrame, least: int, step_rows: int = 4_000_000, file_rows: int = 500_000) -> tuple[int, int]:
+    """In how many steps to land ``records``, and in how many files each. There are at least ``least``
+    steps, and more where one would exceed ``step_rows``, so that no micro-batch grows with the topic."""
+    rows = records.count()
+    steps = max(least, -(-rows // step_rows))
+    return steps, max(1, rows // steps // file_rows)
+
+
+def land_in_order(records: DataFrame, path: str, steps: int = 8, files: int = 1) -> str:
     """Land topic records in ``path`` as a consumer receives them: by broker time, partition and
-    offset, one file after the other. A file stream takes up files in the order of their landing."""
+    offset, one step after the other. A file stream takes up files in the order of their landing.
+
+    The ``files`` of a step are written side by side; a stream that takes as many per trigger reads
+    them together.
+    """
     staged = path.rstrip("/") + "-staged"
     order = ["timestamp", "partition", "offset"]
-    records.repartitionByRange(files, *order).sortWithinPartitions(*order).withColumn("slice", F.spark_partition_id()) \
-        .write.partitionBy("slice").parquet(staged)
-    slices = records.sparkSession.read.schema(T.StructType([*records.schema, T.StructField("slice", T.IntegerType())])).parquet(staged)
-    for k in range(files):
-        slices.filter(F.col("slice") == k).drop("slice").coalesce(1).sortWithinPartitions(*order).write.mode("append").parquet(path)
+    records.repartitionByRange(steps * files, *order).withColumn("step", F.floor(F.spark_partition_id() / files).cast("int")) \
+        .write.partitionBy("step").parquet(staged)
+    landed = records.sparkSession.read.schema(T.StructType([*records.schema, T.StructField("step", T.IntegerType())])).parquet(staged)
+    for k in range(steps):
+        step = landed.filter(F.col("step") == k).drop("step")
+        # Dealt in turn, so that no file of a step is missing.
+        (step.repartition(files) if files > 1 else step.coalesce(1)).sortWithinPartitions(*order).write.mode("append").parquet(path)
     return path
