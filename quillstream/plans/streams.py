@@ -73,8 +73,10 @@ def emit_windows_on_close(spark: SparkSession, tables_dir: str, delay: str = "0
     """The aggregation as a live job: each text's 20-second window is emitted once, when the latest
     event time less ``delay`` has reached its end. Windows that are still open give no row."""
     root = work_dir(spark, "live-windows")
-    landed = land_in_order(topic_records(spark, tables_dir), os.path.join(root, "topic"), steps=4)
-    start_windows(topic_files_stream(spark, landed, max_files_per_trigger=1), os.path.join(root, "windows"),
+    records = topic_records(spark, tables_dir)
+    steps, files = landing_steps(records, 4)
+    landed = land_in_order(records, os.path.join(root, "topic"), steps, files)
+    start_windows(topic_files_stream(spark, landed, max_files_per_trigger=files), os.path.join(root, "windows"),
                   os.path.join(root, "checkpoint"), delay).awaitTermination()
     return emitted_windows(spark, os.path.join(root, "windows"))
 
