@@ -47,12 +47,20 @@ def as_stream_path(path: str) -> str:
     return path
 
 
-def topic_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: How much of a landed topic one micro-batch takes when no number of files is given.
+BATCH_BYTES = 128 << 20
+
+
+def topic_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                       max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """The topic landed as Parquet files with the consumer's columns (``partition, offset,
-    timestamp, topic, key, value``)."""
+    timestamp, topic, key, value``). A micro-batch takes so many files, or as many as fit in
+    ``max_bytes_per_trigger`` (one at least), so that it does not grow with the topic."""
     reader = spark.readStream.schema(TOPIC_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(as_stream_path(path))
 
 

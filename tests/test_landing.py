@@ -28,3 +28,9 @@ def test_steps_grow_in_number_and_not_in_size(spark, tmp_path):
     landed = land_in_order(records, str(tmp_path / "topic"), steps, files)
     batches = _batches(topic_files_stream(spark, landed, max_files_per_trigger=files), tmp_path)
     assert len(batches) == 5 and sum(batches, []) == list(range(1000))
+
+
+def test_a_micro_batch_takes_a_limited_part_of_the_topic(spark, tmp_path):
+    _records(spark, 30).repartition(3).write.parquet(str(tmp_path / "topic"))
+    batches = _batches(topic_files_stream(spark, str(tmp_path / "topic"), max_bytes_per_trigger=1), tmp_path)
+    assert len(batches) == 3 and sorted(sum(batches, [])) == list(range(30))
