@@ -120,9 +120,12 @@ def restart_aggregate_from_checkpoint(spark: SparkSession, tables_dir: str) -> D
     """The aggregation stopped midway and resumed, over the topic landed in several files."""
     root = work_dir(spark, "restart")
     landed = os.path.join(root, "topic")
-    topic_records(spark, tables_dir).repartition(12).write.parquet(landed)
+    records = topic_records(spark, tables_dir)
+    steps, files = landing_steps(records, 3)
+    files = max(4, files)
+    records.repartition(steps * files).write.parquet(landed)
     return aggregate_with_restart(spark, landed, table_path(tables_dir, "stat_snapshots"),
-                                  os.path.join(root, "run"), files_per_batch=4)
+                                  os.path.join(root, "run"), files_per_batch=files)
 
 
 def windows_closed_by(spark: SparkSession, topic_path: str, snapshots_path: str, root: str,
