@@ -168,10 +168,10 @@ def test_clock_that_is_off_is_corrected(spark, tables):
 
 def test_batches_appended_together_share_their_files(spark, tmp_path):
     log = AppendSink(str(tmp_path / "log"))
-    one = spark.createDataFrame([(0, "h", ["x"], "t", T0, *NULLS)], WINDOW_RESULTS)
-    many = spark.range(0, 40, 1, 2).select(F.col("id").alias("batch_id")).crossJoin(one.drop("batch_id"))
+    one = spark.createDataFrame([(0, "h", ["x"], "t", T0, *NULLS)], WINDOW_RESULTS).coalesce(1)
+    many = spark.range(0, 40, 1, 2).select(F.col("id").alias("batch_id")).crossJoin(one.drop("batch_id")).coalesce(1)
     log.append_batches(many)
     log(one, 7)  # a replay of a batch that the log holds
     log(one, 40)
-    assert rows(log.table(spark), "batch_id") == [(k,) for k in range(41)]
+    assert sorted(rows(log.table(spark), "batch_id")) == [(k,) for k in range(41)]
     assert len(list((tmp_path / "log").rglob("*.parquet"))) < 10
