@@ -3,53 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstream.config import ensure_checkpoint_dir
+from quillstream.config import saved
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             check_every: int = 5) -> DataFrame:
+             check_every: int = 3) -> DataFrame:
     """Scores summing to 1: uniform teleport, each node spreading its score over its
     edges in proportion to weight, nodes without edges spreading uniformly.
 
     ``nodes``: ``node``; ``edges``: ``a, b, w`` (undirected, one row per pair). Nodes without
-    edges all hold the same score, which is tracked as one number, so a round is one join
-    and one aggregation. Rounds run until the L1 change of a round is below ``tol``; the
-    change is measured every ``check_every`` rounds; every round ends in a ``checkpoint()``
-    so the lineage stays one round long.
+    edges all hold the same score, which follows from their number. A round is one join and one
+    aggregation, and is written, so that the lineage stays one round long.
+
+    Links in both directions make PageRank a symmetric problem, so Chebyshev's method applies: each
+    round's scores are carried on beyond the plain step, by a factor that depends on ``damping``
+    alone. That takes about 40 rounds where plain steps take 130. The scores returned are those of a
+    plain step whose L1 change is below ``tol``, measured every ``check_every`` rounds.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
+    nodes = saved(nodes, "rank-nodes")
+    edges = saved(edges, "rank-edges")
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w"))
     out_w = directed.groupBy("src").agg(F.sum("w").alias("w_out"))
-    links = directed.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")).cache()
-    linked = links.select(F.col("src").alias("node")).distinct().cache()
+    links = saved(directed.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_out")).alias("p")), "rank-links")
     n_total = nodes.count()
-    n_linked = linked.count()
-    n_iso = n_total - n_linked
     if n_total == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("score")).limit(0)
-    r0 = 1.0 / n_total
-    ranks = linked.select("node", F.lit(r0).alias("r")).checkpoint()
-    r_iso = r0
-    base = (1.0 - damping) / n_total
-    rounds = 0
-    while True:
-        spread = damping * n_iso * r_iso / n_total
-        contrib = links.join(ranks.withColumnRenamed("node", "src"), "src") \
-            .groupBy("dst").agg(F.sum(F.col("p") * F.col("r")).alias("c"))
-        new = linked.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit(base + spread) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r")).checkpoint()
-        r_iso_prev, r_iso = r_iso, base + spread
+        return nodes.select("node", F.lit(None).cast("double").alias("score"))
+    linked = links.select(F.col("src").alias("node")).distinct()
+    n_linked = linked.count()
+    # What every node gets besides its links: the teleport and the share of nodes without edges.
+    base = (1.0 - damping) / (n_total - damping * (n_total - n_linked))
+    start = F.lit(base / (1.0 - damping))
+    ranks = saved(linked.select("node", start.alias("r"), start.alias("before"), start.alias("step")), "ranks")
+    factor, rounds = 1.0, 0
+    while n_linked:
+        # Every linked node has a link from another one, so none is missing among the sums.
+        steps = links.join(ranks.select(F.col("node").alias("src"), "r"), "src").groupBy(F.col("dst").alias("node")).agg(
+            (F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.col("r"))).alias("step"))
+        ranks = saved(ranks.drop("step").join(steps, "node").select(
+            "node", (F.col("before") + F.lit(factor) * (F.col("step") - F.col("before"))).alias("r"),
+            F.col("r").alias("before"), "step"), "ranks")
         rounds += 1
-        if rounds % check_every == 0:
-            delta = new.join(ranks.withColumnRenamed("r", "r_prev"), "node") \
-                .agg(F.sum(F.abs(F.col("r") - F.col("r_prev")))).first()[0] or 0.0
-            delta += n_iso * abs(r_iso - r_iso_prev)
-            if delta < tol:
-                ranks = new
-                break
-        ranks = new
-    links.unpersist()
-    linked.unpersist()
-    scored = nodes.join(ranks, "node", "left")
-    return scored.select("node", F.coalesce("r", F.lit(r_iso)).alias("score"))
+        factor = 1.0 / (1.0 - damping ** 2 * factor / (2.0 if rounds == 1 else 4.0))
+        if rounds % check_every == 0 and ranks.agg(F.sum(F.abs(F.col("step") - F.col("before")))).first()[0] < tol:
+            break
+    return nodes.join(ranks, "node", "left").select("node", F.coalesce("step", F.lit(base)).alias("score"))

@@ -2,6 +2,7 @@
 
 import re
 
+from quillstream.operators import graph
 from quillstream.plans import repair
 from quillstream.sources.tables import raw_lines
 
@@ -17,3 +18,13 @@ def test_lines_are_not_dealt_by_collector(spark, small_dir):
         assert re.search(r"BroadcastHashJoin \[collector", plan(repair.with_correct_clocks(raw_lines(spark, small_dir))))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_pagerank_takes_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graph, "saved", lambda df, name, save=graph.saved: written.append(name) or save(df, name))
+    # A path of nodes, on which plain steps take over 100 rounds.
+    nodes = spark.range(12).selectExpr("string(id) node")
+    edges = spark.range(11).selectExpr("string(id) a", "string(id + 1) b", "double(1 + id % 3) w")
+    scores = [r["score"] for r in graph.pagerank(nodes, edges).collect()]
+    assert len(scores) == 12 and abs(sum(scores) - 1) < 1e-9 and written.count("ranks") < 60
