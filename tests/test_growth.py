@@ -3,7 +3,7 @@
 import re
 
 from quillstream.operators import graph
-from quillstream.plans import repair
+from quillstream.plans import repair, topic
 from quillstream.sources.tables import raw_lines
 
 
@@ -28,3 +28,7 @@ def test_pagerank_takes_few_rounds(spark, monkeypatch):
     edges = spark.range(11).selectExpr("string(id) a", "string(id + 1) b", "double(1 + id % 3) w")
     scores = [r["score"] for r in graph.pagerank(nodes, edges).collect()]
     assert len(scores) == 12 and abs(sum(scores) - 1) < 1e-9 and written.count("ranks") < 60
+
+
+def test_topic_is_read_once_for_departures(spark, small_dir):
+    assert not any("topic_records" in path for path in topic.schema_drift_hourly(spark, small_dir).inputFiles())
