@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillstream.config import work_dir
@@ -92,12 +92,21 @@ def hashtag_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _tagged(spark, tables_dir).groupBy("hour", "tag").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def _counted(lines: DataFrame, items: Column, name: str, times: str) -> DataFrame:
+    """How often each item occurs in ``lines``, and in how many of them. ``items`` is a line's array.
+
+    Equal items of a line are put side by side and the first is marked, so that a task keeps one
+    row for each item and not for each item of each line.
+    """
+    in_order = lines.select(F.sort_array(items).alias("items"))
+    marked = F.transform("items", lambda x, k: F.struct(x.alias(name), ((k == 0) | (F.get("items", k - 1) != x)).alias("first")))
+    return in_order.select(F.inline(marked)).groupBy(name).agg(
+        F.count(F.lit(1)).alias(times), F.count_if("first").alias("lines"))
+
+
 def url_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hosts of the links the cleaning step removes: occurrences and lines holding them."""
-    first = _lines(spark, tables_dir)
-    per_line = (first.select("seq", F.explode(link_hosts("line")).alias("host"))
-                .groupBy("host", "seq").agg(F.count(F.lit(1)).alias("n")))
-    return per_line.groupBy("host").agg(F.sum("n").alias("links"), F.count(F.lit(1)).alias("lines"))
+    return _counted(_lines(spark, tables_dir), link_hosts("line"), "host", "links")
 
 
 def retweet_share_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,10 +133,7 @@ def top_messages_hourly(spark: SparkSession, tables_dir: str, top: int = 10) ->
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased words of cleaned messages: occurrences and lines containing them."""
-    first = _lines(spark, tables_dir)
-    per_line = (first.select("seq", F.explode(words(clean_text("line"))).alias("word"))
-                .groupBy("word", "seq").agg(F.count(F.lit(1)).alias("n")))
-    return per_line.groupBy("word").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("lines"))
+    return _counted(_lines(spark, tables_dir), words(clean_text("line")), "word", "occurrences")
 
 
 def message_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 
 from quillstream.operators import graph
-from quillstream.plans import repair, topic
+from quillstream.plans import lines, repair, topic
 from quillstream.sources.tables import raw_lines
 
 
@@ -32,3 +32,9 @@ def test_pagerank_takes_few_rounds(spark, monkeypatch):
 
 def test_topic_is_read_once_for_departures(spark, small_dir):
     assert not any("topic_records" in path for path in topic.schema_drift_hourly(spark, small_dir).inputFiles())
+
+
+def test_words_are_not_kept_for_each_line(spark, small_dir):
+    for name, counted in (("word", lines.word_counts), ("host", lines.url_domain_counts)):
+        keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan(counted(spark, small_dir)))
+        assert any(k.startswith(name) for k in keys) and not any(name in k and "seq" in k for k in keys)
