@@ -3,7 +3,7 @@
 import re
 
 from quillstream.operators import graph
-from quillstream.plans import lines, repair, topic
+from quillstream.plans import lines, mining, repair, topic
 from quillstream.sources.tables import raw_lines
 
 
@@ -38,3 +38,11 @@ def test_words_are_not_kept_for_each_line(spark, small_dir):
     for name, counted in (("word", lines.word_counts), ("host", lines.url_domain_counts)):
         keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan(counted(spark, small_dir)))
         assert any(k.startswith(name) for k in keys) and not any(name in k and "seq" in k for k in keys)
+
+
+def test_topics_are_found_once_and_not_dealt_by_topic(spark, small_dir):
+    found = mining.message_topic_clusters(spark, small_dir)
+    topics = plan(found).split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin [topic" in topics and "UDF" not in topics
+    texts = [r["text"] for r in found.collect()]
+    assert len(texts) == len(set(texts)) > 0
