@@ -23,7 +23,7 @@ _PARTS = re.compile(rf"([{_LETTER}]+)(?=[{_MARK}\n])([{_MARK}]*\n(?=[{_LETTER}])
 def _parts(word: str) -> list[str]:
     """``word`` cut where letters end before a mark or a line's end, and where the next line begins.
     All parts but the first begin with a space, as no word does, to tell them from words."""
-    found = _PARTS.fullmatch(word)
+    found = None if word.isalpha() else _PARTS.fullmatch(word)  # letters alone have no such place
     return [found[1], *(" " + part for part in found.groups()[1:] if part)] if found else [word]
 
 
@@ -53,13 +53,10 @@ class TextEncoder:
         for k in range(0, len(words), 2000):
             part = words[k:k + 2000]
             coded = self.tokenizer.encode(" " + " ".join(part), add_special_tokens=False)
-            ids = np.array(coded.ids, "<u4")
+            ids = np.array(coded.ids, "<u4").tobytes()
             ends = np.cumsum([len(w) + 1 for w in part])
-            cuts = np.searchsorted([start for start, _ in coded.offsets], ends).tolist()
-            at = 0
-            for word, end in zip(part, cuts):
-                found[word] = ids[at:end].tobytes()
-                at = end
+            cuts = (4 * np.searchsorted([start for start, _ in coded.offsets], ends)).tolist()
+            found.update(zip(part, map(ids.__getitem__, map(slice, [0, *cuts], cuts))))
         return found
 
     def _alone(self, texts: list[str]) -> list[bytes]:
@@ -74,7 +71,8 @@ class TextEncoder:
         if len(learned) <= KEPT_WORDS - len(known):
             known.update(learned)
         for k, parts in split.items():
-            found[k] = b"".join([known[x] if x in known else learned[x] for x in parts])
+            ids = [known[x] if x in known else learned[x] for x in parts]
+            found[k] = ids[0] if len(ids) == 1 else b"".join(ids)
         return found
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:

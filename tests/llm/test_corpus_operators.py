@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quillstream.config import work_dir
 from quillstream.llm import (exact_dedup, fingerprints, language, licenses, main_text, near_dedup, packing, pieces, quality,
-                             token_files)
+                             token_files, tokens)
 
 ODD = "doc_id long, text string, digest string, key int"
 
@@ -358,3 +358,8 @@ def test_exact_copies_equal_a_plain_search(spark):
     for doc, text in rows:
         same = [d for d, t in rows if t == text]
         assert (got[doc]["keep_id"], got[doc]["group_size"], got[doc]["kept"]) == (max(same), len(same), doc == max(same))
+
+
+def test_words_of_letters_alone_are_not_searched_for_marks(monkeypatch):
+    monkeypatch.setattr(tokens, "_PARTS", None)
+    assert tokens._parts("Wörter") == ["Wörter"]
