@@ -1,6 +1,8 @@
 """What operators that read texts in Python share: small batches, bounded caches, filters of whole rows."""
 
+import ctypes
 import gc
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -20,12 +22,21 @@ def with_small_batches(docs: DataFrame) -> DataFrame:
 _kept: dict[str, object] = {}
 
 
+def _give_back() -> None:
+    """Return freed memory to the system. Allocators keep it for the process, where the executor's JVM
+    cannot use it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        getattr(ctypes.CDLL(None), "malloc_trim", lambda _: None)(0)  # only glibc has it
+
+
 def worker_cache(name: str, make: Callable[[], object]):
     """What ``make`` gives, kept for the next tasks of this Python worker. Workers outlive a stage, so
     the first call under another ``name`` frees what the operator before has kept."""
     if name not in _kept:
         _kept.clear()
-        gc.collect()
+        _give_back()
         _kept[name] = make()
     return _kept[name]
 
