@@ -36,6 +36,9 @@ PARTS = T.StructType(
     + [T.StructField(c, T.LongType()) for c in COUNTER_COLUMNS]
 )
 
+#: Into how many tasks for each core of the cluster a batch is dealt.
+TASKS_PER_CORE = 4
+
 
 def window_parts(events: DataFrame) -> DataFrame:
     """What a batch of decoded events adds to each (key, 20-second window)."""
@@ -56,7 +59,9 @@ class WindowLog:
         self.root, self.enrich = root, enrich
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_events(batch).persist()  # read and decoded once for both tables
+        # A task would hold whole files of records, several times as large once decoded.
+        dealt = batch.repartition(TASKS_PER_CORE * batch.sparkSession.sparkContext.defaultParallelism, "value")
+        decoded = decode_events(dealt).persist()  # read and decoded once for both tables
         write_batch(with_reasons(decoded), _rejects_root(self.root), batch_id)
         write_batch(self.enrich(window_parts(decoded.filter("reject_reason is null"))), self.root, batch_id)
         decoded.unpersist()

@@ -1,9 +1,11 @@
 """How a topic is landed and taken up in micro-batches."""
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from quillstream.schemas import TOPIC_RECORDS
 from quillstream.sources.streams import land_in_order, landing_steps, topic_files_stream
+from quillstream.streaming.window_log import WindowLog, rejects_table
 
 
 def _records(spark, n):
@@ -34,3 +36,11 @@ def test_a_micro_batch_takes_a_limited_part_of_the_topic(spark, tmp_path):
     _records(spark, 30).repartition(3).write.parquet(str(tmp_path / "topic"))
     batches = _batches(topic_files_stream(spark, str(tmp_path / "topic"), max_bytes_per_trigger=1), tmp_path)
     assert len(batches) == 3 and sorted(sum(batches, [])) == list(range(30))
+
+
+def test_a_large_file_is_dealt_to_several_tasks(spark, tmp_path):
+    # Numbers are no events, so all these made-up records are rejected: a file for each task that held some.
+    records = _records(spark, 1000).withColumn("value", F.col("offset").cast("string").cast("binary")).coalesce(1)
+    WindowLog(str(tmp_path))(records, 0)
+    rows = [pq.read_metadata(f).num_rows for f in (tmp_path / "rejects").rglob("*.parquet")]
+    assert rejects_table(spark, str(tmp_path)).count() == sum(rows) == 1000 and max(rows) < 250
