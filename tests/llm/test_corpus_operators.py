@@ -363,3 +363,25 @@ def test_exact_copies_equal_a_plain_search(spark):
 def test_words_of_letters_alone_are_not_searched_for_marks(monkeypatch):
     monkeypatch.setattr(tokens, "_PARTS", None)
     assert tokens._parts("Wörter") == ["Wörter"]
+
+
+def test_words_are_tokenized_once_whatever_stands_beside_them():
+    text = "One two,  x\u00a0 y.\nThree: (four)"
+    data = text.encode()
+    cuts = [0, *np.flatnonzero(tokens.word_starts(data)), len(data)]
+    words_found = [data[a:b].decode() for a, b in zip(cuts, cuts[1:])]
+    assert words_found == ["One", " two", ",  x\u00a0 y", ".\n", "Three", ":", " (four", ")"]
+    coder = tokens.TextEncoder(tokenizer("word_bpe_49k.json"))
+    coder.encode([text])
+    assert set(coder.ids) == set(words_found)
+    assert coder._words([" größer.\nÜber"]) == [b"".join(coder._words([x])[0] for x in (" größer", ".\n", "Über"))]
+
+
+def test_white_space_at_the_ends_of_texts_keeps_its_ids():
+    pick = random.Random(3)
+    white = ["", " ", "  ", "   ", " \n", "\n", "\t", " \t", "\u00a0"]
+    texts = [pick.choice(white) + pick.choice(["a", "b.", "", "ß,", "x y"]) + str(k) * (k % 2) + pick.choice(white)
+             + pick.choice(white) for k in range(40000)]
+    coder = tokens.TextEncoder(tokenizer("byte_bpe_50k.json"))
+    want = coder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in coder.encode(texts)] == [whole.ids for whole in want]
